@@ -104,3 +104,35 @@ def top_k_ranked(
     top = counts.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(rank.alias(rank_name), *select)
+
+
+def sort_with_positions(values: DataFrame, col: str, bucket_bits: int = 16) -> DataFrame:
+    """Every value with its 1-based position in ascending order, duplicates kept.
+
+    A global numbering without a single-task window: equal values are counted
+    (map-side combined), counts are summed per range bucket of the value, a
+    running sum over the buckets (at most ``2^(64 - bucket_bits)`` rows, and
+    in practice a few thousand) gives each bucket its offset, and a running sum
+    inside each bucket gives each value its first position. Positions are then
+    generated per value in blocks, so a value repeated a billion times is
+    spread over many tasks.
+    """
+    from kestrel.operators.sampling import replicate
+
+    counts = values.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("_c"))
+    bucketed = counts.withColumn("_b", F.shiftright(F.col(col).cast("bigint"), bucket_bits))
+    per_bucket = bucketed.groupBy("_b").agg(F.sum("_c").alias("_bc"))
+    offsets = per_bucket.select(
+        "_b",
+        (F.sum("_bc").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_bc")).alias(
+            "_off"
+        ),
+    )
+    within = bucketed.withColumn(
+        "_start",
+        F.sum("_c").over(Window.partitionBy("_b").orderBy(col).rowsBetween(Window.unboundedPreceding, 0))
+        - F.col("_c"),
+    )
+    starts = within.join(offsets, "_b").select(col, "_c", (F.col("_off") + F.col("_start")).alias("_first"))
+    expanded = replicate(starts, F.col("_c"), "_j")
+    return expanded.select((F.col("_first") + F.col("_j") + 1).alias("pos"), F.col(col))

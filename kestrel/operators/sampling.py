@@ -48,18 +48,18 @@ def replicate(df: DataFrame, count: Column, index_name: str) -> DataFrame:
     generator levels with a shuffle of the (few) block rows between them, so a
     row with a huge count is spread over many tasks instead of one.
     """
-    counted = df.withColumn("_count", count).where(F.col("_count") > 0)
-    small = counted.where(F.col("_count") <= FANOUT).withColumn("_block", F.lit(0).cast("bigint"))
-    large = counted.where(F.col("_count") > FANOUT).withColumn(
-        "_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("_count") / FANOUT) - 1))
+    counted = df.withColumn("_rep_count", count).where(F.col("_rep_count") > 0)
+    small = counted.where(F.col("_rep_count") <= FANOUT).withColumn("_rep_block", F.lit(0).cast("bigint"))
+    large = counted.where(F.col("_rep_count") > FANOUT).withColumn(
+        "_rep_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("_rep_count") / FANOUT) - 1))
     )
     if not df.isStreaming:
         large = large.repartition(F.xxhash64(*[F.col(f"`{c}`") for c in large.columns]))
     blocks = small.unionByName(large)
-    within = F.least(F.lit(FANOUT).cast("bigint"), F.col("_count") - F.col("_block") * FANOUT)
-    out = blocks.withColumn("_j", F.explode(F.sequence(F.lit(0).cast("bigint"), within - 1)))
-    return out.withColumn(index_name, F.col("_block") * FANOUT + F.col("_j")).drop(
-        "_count", "_block", "_j"
+    within = F.least(F.lit(FANOUT).cast("bigint"), F.col("_rep_count") - F.col("_rep_block") * FANOUT)
+    out = blocks.withColumn("_rep_j", F.explode(F.sequence(F.lit(0).cast("bigint"), within - 1)))
+    return out.withColumn(index_name, F.col("_rep_block") * FANOUT + F.col("_rep_j")).drop(
+        "_rep_count", "_rep_block", "_rep_j"
     )
 
 
