@@ -49,3 +49,114 @@ def sample_key_shares(
 ) -> DataFrame:
     """Rows and share of each session in the table and in a ``fraction`` sample."""
     return sampling.key_shares(page_views(spark, data_dir), "session_id", fraction, seed)
+
+
+CATEGORY_CUTOFF_DAY = "2026-03-15"
+TRACK_TIME_FORMAT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
+
+def _user_category_sets(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
+    """Per logged-in user: categories browsed up to ``cutoff`` (P) and after it (A).
+
+    Sets are built with ``collect_set``, combined per task, and are bounded by
+    the number of categories rather than by the user's page views.
+    """
+    views = page_views(spark, data_dir)
+    category = F.regexp_extract("url", r"/list/([^?]*)", 1)
+    day = F.substring("track_time", 1, 10)
+    browsed = views.where(has_text_or_false("end_user_id") & F.col("url").contains("/list/")).select(
+        "end_user_id", category.alias("category"), day.alias("day")
+    )
+    sets = browsed.groupBy("end_user_id").agg(
+        F.collect_set(F.when(F.col("day") <= cutoff, F.col("category"))).alias("predicted"),
+        F.collect_set(F.when(F.col("day") > cutoff, F.col("category"))).alias("actual"),
+    )
+    return sets.where(F.size("actual") > 0)
+
+
+def category_multilabel_metrics(spark: SparkSession, data_dir: str, cutoff: str = CATEGORY_CUTOFF_DAY) -> DataFrame:
+    """Multi-label measures of first-half categories against second-half categories."""
+    from kestrel.operators import metrics
+
+    return metrics.multilabel_metrics(_user_category_sets(spark, data_dir, cutoff), "predicted", "actual")
+
+
+def category_per_label_metrics(spark: SparkSession, data_dir: str, cutoff: str = CATEGORY_CUTOFF_DAY) -> DataFrame:
+    from kestrel.operators import metrics
+
+    return metrics.per_label_metrics(_user_category_sets(spark, data_dir, cutoff), "predicted", "actual", "category")
+
+
+def _epoch_seconds(text_col: str):
+    """Seconds since 1970 of a valid ``yyyy-MM-dd HH:mm:ss`` text, read as wall-clock time
+    (no time-zone shifts), else null."""
+    t = F.col(text_col)
+    valid = t.rlike(TRACK_TIME_FORMAT) & F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    seconds = (
+        F.unix_date(F.to_date(F.substring(t, 1, 10))).cast("bigint") * 86400
+        + F.substring(t, 12, 2).cast("bigint") * 3600
+        + F.substring(t, 15, 2).cast("bigint") * 60
+        + F.substring(t, 18, 2).cast("bigint")
+    )
+    return F.when(valid, seconds)
+
+
+def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: duration in seconds (+1), censor flag and two features."""
+    views = page_views(spark, data_dir).where(F.col("session_id").isNotNull())
+    timed = views.select("session_id", "url", _epoch_seconds("track_time").alias("t")).where(F.col("t").isNotNull())
+    latest = timed.agg(F.max("t")).first()[0]
+    per_session = timed.groupBy("session_id").agg(
+        F.min("t").alias("first"),
+        F.max("t").alias("last"),
+        F.count("*").alias("views"),
+        F.count_distinct("url").alias("urls"),
+    )
+    return per_session.select(
+        "session_id",
+        (F.col("last") - F.col("first") + 1).cast("double").alias("duration"),
+        F.when(F.col("last") >= F.lit(latest) - 3600, 0.0).otherwise(1.0).alias("censor"),
+        F.col("views").cast("double").alias("views"),
+        F.col("urls").cast("double").alias("urls"),
+    )
+
+
+def session_survival_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weibull accelerated-failure-time fit of session length; 30% and 60% quantiles per session."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import AFTSurvivalRegression
+
+    from kestrel.functions.vectors import to_array
+
+    lengths = session_lengths(spark, data_dir).persist()
+    # The likelihood is fitted on durations in units of their mean: the maximum is the
+    # same up to that factor, but the optimiser starts near it instead of e^14 away.
+    unit = lengths.agg(F.avg("duration")).first()[0] or 1.0
+    rows = VectorAssembler(inputCols=["views", "urls"], outputCol="features").transform(
+        lengths.withColumn("scaled", F.col("duration") / F.lit(unit))
+    )
+    model = AFTSurvivalRegression(
+        labelCol="scaled", censorCol="censor", quantileProbabilities=[0.3, 0.6], quantilesCol="q"
+    ).fit(rows)
+    q = to_array("q")
+    return model.transform(rows).select(
+        "session_id",
+        "duration",
+        "censor",
+        (q[0] * F.lit(unit)).alias("q30"),
+        (q[1] * F.lit(unit)).alias("q60"),
+    )
+
+
+def session_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.2) -> DataFrame:
+    """Sets of urls visited together in at least ``min_support`` of the session baskets."""
+    from pyspark.ml.fpm import FPGrowth
+
+    baskets = (
+        page_views(spark, data_dir)
+        .where(F.col("session_id").isNotNull() & has_text_or_false("url"))
+        .groupBy("session_id")
+        .agg(F.collect_set("url").alias("items"))
+    )
+    model = FPGrowth(itemsCol="items", minSupport=min_support).fit(baskets)
+    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("count"))
