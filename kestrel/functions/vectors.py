@@ -24,15 +24,21 @@ def to_array(c: str | Column) -> Column:
 
 
 def dense_from_sparse(size: int | Column, indices: str | Column, values: str | Column) -> Column:
-    """Dense ``array<double>`` of length ``size`` from 0-based indices and values."""
+    """Dense ``array<double>`` of length ``size`` from 0-based indices and values.
+
+    Never raises, whatever the row holds: the optimiser may evaluate it on rows
+    that a later filter drops, so missing or null indices simply give 0.0.
+    """
     size_col = size if isinstance(size, Column) else F.lit(int(size))
-    lookup = F.map_from_arrays(F.col(indices) if isinstance(indices, str) else indices,
-                               F.col(values) if isinstance(values, str) else values)
+    idx = F.col(indices) if isinstance(indices, str) else indices
+    val = F.col(values) if isinstance(values, str) else values
+
+    def at(d):
+        pos = F.array_position(idx, d)
+        return F.coalesce(F.when(pos > 0, F.try_element_at(val, pos.cast("int"))), F.lit(0.0))
+
     return F.when(size_col <= 0, F.array().cast("array<double>")).otherwise(
-        F.transform(
-            F.sequence(F.lit(0), size_col - 1),
-            lambda d: F.coalesce(F.element_at(lookup, d), F.lit(0.0)),
-        )
+        F.transform(F.sequence(F.lit(0), size_col - 1), at)
     )
 
 

@@ -11,50 +11,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import (
-    DECIMAL_NUMBER,
-    is_decimal_number,
-    split_whitespace,
-    strip_whitespace,
-)
+from kestrel.functions.text import strip_whitespace
 from kestrel.functions.vectors import dense_from_sparse
 
-_NUMBER = DECIMAL_NUMBER.strip("^$")
-_PAIR = rf"^([0-9]+):({_NUMBER})$"
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a text file or folder, as ``line``."""
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+# A decimal number without capturing groups, for use inside larger patterns.
+_NUM = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+# A whole well-formed LIBSVM line after trimming: a label, then index:value pairs.
+_LIBSVM_LINE = rf"^{_NUM}(?:\s+[0-9]+:{_NUM})*$"
+
+
 def libsvm_fields(line: str | Column = "line") -> list[Column]:
     """Columns ``status, label, indices, values`` for LIBSVM text lines.
 
     ``status`` is ``ok``, ``skip`` (blank or a ``#`` comment) or ``malformed``.
     Indices are returned 0-based; the file's are 1-based and must be strictly
     increasing positive integers.
+
+    Each piece is one pass of a whole-line regex. Spark pushes the filter on
+    ``status`` below the projection and inlines these expressions into it, so
+    they are kept to a handful of regex scans per line.
     """
     line_col = F.col(line) if isinstance(line, str) else line
     stripped = strip_whitespace(line_col)
-    pieces = split_whitespace(line_col)
-    pairs = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
-    raw_idx = F.transform(pairs, lambda p: F.regexp_extract(p, _PAIR, 1).try_cast("int"))
-    raw_val = F.transform(pairs, lambda p: F.regexp_extract(p, _PAIR, 2).try_cast("double"))
-    pairs_ok = F.forall(pairs, lambda p: p.rlike(_PAIR))
+    well_formed = stripped.rlike(_LIBSVM_LINE)
+    raw_idx = F.transform(
+        F.regexp_extract_all(stripped, F.lit(r"\s([0-9]+):"), 1), lambda i: i.try_cast("int")
+    )
+    raw_val = F.transform(
+        F.regexp_extract_all(stripped, F.lit(rf":({_NUM})"), 1), lambda v: v.try_cast("double")
+    )
     idx_ok = F.forall(raw_idx, lambda i: i.isNotNull() & (i > 0))
     increasing = raw_idx == F.array_sort(F.array_distinct(raw_idx))
-    label_txt = F.get(pieces, 0)
     skip = (stripped == "") | stripped.startswith("#")
-    ok = is_decimal_number(label_txt) & pairs_ok & idx_ok & increasing
     status = (
         F.when(line_col.isNull() | skip, F.lit("skip"))
-        .when(F.coalesce(ok, F.lit(False)), F.lit("ok"))
+        .when(F.coalesce(well_formed & idx_ok & increasing, F.lit(False)), F.lit("ok"))
         .otherwise(F.lit("malformed"))
     )
     return [
         status.alias("status"),
-        label_txt.try_cast("double").alias("label"),
+        F.regexp_extract(stripped, r"^(\S+)", 1).try_cast("double").alias("label"),
         F.transform(raw_idx, lambda i: i - 1).alias("indices"),
         raw_val.alias("values"),
     ]
