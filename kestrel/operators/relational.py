@@ -61,6 +61,13 @@ def union_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.unionByName(right).distinct()
 
 
+def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct rows of ``cols``; a single array column is first exploded into its elements."""
+    if len(cols) == 1 and dict(df.dtypes)[cols[0]].startswith("array"):
+        return df.select(F.explode(cols[0]).alias(cols[0])).distinct()
+    return df.select(*cols).distinct()
+
+
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column, count, mean, stddev, min, max)`` per column, in one scan.
 

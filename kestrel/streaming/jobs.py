@@ -65,6 +65,15 @@ def read_latest_batch(spark: SparkSession, output: str) -> DataFrame:
     return everything.where(F.col("batch_id") == latest).drop("batch_id")
 
 
+def word_counts_per_batch(
+    lines: DataFrame, output: str, checkpoint: str, col: str = "line", **trigger
+) -> StreamingQuery:
+    """Word counts of each micro-batch alone (split on single spaces), one folder per batch."""
+    from kestrel.operators.text import word_count
+
+    return per_batch(lines, lambda b, _: word_count(b.select(F.col(col).alias("text"))), output, checkpoint, **trigger)
+
+
 def archive_lines(
     lines: DataFrame, output: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:

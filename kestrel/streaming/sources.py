@@ -52,6 +52,33 @@ def stream_files(
     )
 
 
+def stream_queue(spark: SparkSession, frames: list[DataFrame], directory: str) -> DataFrame:
+    """Replay a list of tables as a stream, one table per micro-batch, in list order.
+
+    Each table is written as Parquet under ``directory`` before the stream
+    starts; the stream then takes one staged folder per trigger.
+    """
+    import os
+
+    from kestrel.session import join_path, local_path
+
+    schema = frames[0].schema
+    for i, frame in enumerate(frames):
+        target = join_path(directory, f"part-{i:06d}")
+        frame.coalesce(1).write.mode("overwrite").parquet(target)
+        where = local_path(target)
+        if where is not None:
+            for name in os.listdir(where):
+                os.utime(os.path.join(where, name), (1_700_000_000 + i, 1_700_000_000 + i))
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .parquet(directory)
+    )
+
+
 def decode_messages(messages: DataFrame, payload: str = "value", out: str = "line") -> DataFrame:
     """Message-queue records to text lines: the payload as UTF-8, key and headers dropped."""
     return messages.select(F.col(payload).cast("string").alias(out))
