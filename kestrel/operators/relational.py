@@ -113,21 +113,28 @@ def top_k_ranked(
     return top.select(rank.alias(rank_name), *select)
 
 
-def sort_with_positions(values: DataFrame, col: str, bucket_bits: int = 16) -> DataFrame:
+def sort_with_positions(values: DataFrame, col: str, max_buckets: int = 1 << 16) -> DataFrame:
     """Every value with its 1-based position in ascending order, duplicates kept.
 
-    A global numbering without a single-task window: equal values are counted
-    (map-side combined), counts are summed per range bucket of the value, a
-    running sum over the buckets (at most ``2^(64 - bucket_bits)`` rows, and
-    in practice a few thousand) gives each bucket its offset, and a running sum
-    inside each bucket gives each value its first position. Positions are then
-    generated per value in blocks, so a value repeated a billion times is
-    spread over many tasks.
+    A global numbering without a single-task window over the data: equal
+    values are counted (map-side combined); counts are summed per range bucket
+    of the value, with the bucket width chosen from the value range so there
+    are at most ``max_buckets`` buckets; a running sum over that small bucket
+    table gives each bucket its offset, and a running sum inside each bucket
+    gives each value its first position. Positions are then generated per
+    value in blocks, so a value repeated a billion times is spread over many
+    tasks.
     """
     from kestrel.operators.sampling import replicate
 
     counts = values.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("_c"))
-    bucketed = counts.withColumn("_b", F.shiftright(F.col(col).cast("bigint"), bucket_bits))
+    bounds = counts.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    if bounds["lo"] is None:
+        return counts.select(F.lit(0).cast("bigint").alias("pos"), F.col(col)).where(F.lit(False))
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    bits = max(0, (hi - lo).bit_length() - max_buckets.bit_length() + 1)
+    offset_value = F.col(col).cast("decimal(38,0)") - F.lit(lo).cast("decimal(38,0)")
+    bucketed = counts.withColumn("_b", F.floor(offset_value / F.lit(1 << bits)).cast("bigint"))
     per_bucket = bucketed.groupBy("_b").agg(F.sum("_c").alias("_bc"))
     offsets = per_bucket.select(
         "_b",
