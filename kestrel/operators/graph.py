@@ -21,6 +21,11 @@ def parse_edges(lines: DataFrame, col: str = "line") -> DataFrame:
     return parsed.select(F.col("_p")[0].alias("src"), F.col("_p")[1].alias("dst"))
 
 
+def read_edges(spark, path: str) -> DataFrame:
+    """Edges from text files of ``src dst`` lines."""
+    return parse_edges(spark.read.text(path).withColumnRenamed("value", "line"))
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """Every pair in both directions, once."""
     reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))

@@ -48,3 +48,11 @@ def save_and_load(model, path: str):
     """Write a fitted model to ``path`` and read it back with its own reader."""
     model.write().overwrite().save(path)
     return type(model).load(path)
+
+
+def fit_with_params(estimator, df: DataFrame, overrides: dict) -> tuple:
+    """Fit with per-call parameter overrides (``{param: value}``) and report the
+    effective value of every parameter the fitted model carries."""
+    model = estimator.fit(df, overrides)
+    effective = {p.name: v for p, v in model.extractParamMap().items()}
+    return model, effective

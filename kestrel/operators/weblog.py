@@ -138,3 +138,14 @@ def lines_as_page_views(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every line as the seven page-view text fields; missing fields are null."""
     fields = tab_fields(line_col)
     return lines.select(*[F.get(fields, i).alias(name) for i, name in enumerate(PAGE_VIEW_FIELDS)])
+
+
+def read_page_views(spark, path: str) -> DataFrame:
+    """Tab-separated page-view text files as the seven named text columns."""
+    return lines_as_page_views(spark.read.text(path).withColumnRenamed("value", "line"))
+
+
+def top_sessions(views: DataFrame, k: int = 10) -> DataFrame:
+    """Sessions with most rows, ties by session id with null last (DataFrame form)."""
+    counts = views.groupBy("session_id").agg(F.count("*").alias("total"))
+    return counts.orderBy(F.desc("total"), F.asc_nulls_last("session_id")).limit(k)

@@ -259,7 +259,9 @@ def daily_traffic_stream(
         spark = batch.sparkSession
         bucket = F.pmod(F.xxhash64("day"), F.lit(DAY_BUCKETS)).cast("int")
         changed = batch.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id)).persist()
-        changed.write.mode("overwrite").partitionBy("bucket").parquet(_batch_folder(visitors, batch_id))
+        changed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            _batch_folder(visitors, batch_id)
+        )
         buckets = [r.bucket for r in changed.select("bucket").distinct().collect()]
         changed.unpersist()
         if not buckets:
@@ -269,9 +271,9 @@ def daily_traffic_stream(
         daily = newest.groupBy("bucket", "day").agg(
             F.sum("pv").cast("bigint").alias("pv"), F.count("*").alias("uv")
         ).where(F.col("pv") > 0)
-        daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-            output
-        )
+        daily.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "bucket"
+        ).parquet(output)
 
     writer = per_visitor.writeStream.outputMode("update").foreachBatch(write).option(
         "checkpointLocation", checkpoint

@@ -141,3 +141,17 @@ def test_isotonic_golden_case(spark):
     q = spark.createDataFrame([(v,) for v in (0.0, 1.5, 2.0, 3.0, 9.0)], "x double")
     got = [r.prediction for r in model.transform(q).orderBy("x").collect()]
     assert got == [1.0, 1.75, 2.5, 2.5, 4.0]
+
+
+def test_fit_with_params_reports_overrides(spark, sf0001):
+    from pyspark.ml.classification import LogisticRegression
+
+    from kestrel.operators import models
+
+    rows = jobs.logistic_param_overrides(spark, sf0001).collect()
+    for r in rows:
+        assert (r.prediction == 1.0) == (r.p1 / 0.55 > (1 - r.p1) / 0.45)
+    dense, _ = jobs.dense_rows(spark, sf0001)
+    lr = LogisticRegression(maxIter=10)
+    _, effective = models.fit_with_params(lr, jobs._binary(dense), {lr.maxIter: 20, lr.thresholds: [0.45, 0.55]})
+    assert effective["maxIter"] == 20 and effective["thresholds"] == [0.45, 0.55]

@@ -64,3 +64,25 @@ def test_same_result_after_repartition(spark, sf001):
     lines = jobs.track_lines(spark, sf001).repartition(13)
     again = sorted(tuple(r) for r in weblog.daily_traffic(weblog.parse_track_log(lines)).collect())
     assert base == again
+
+
+def test_top_sessions_sql_equals_dataframe_form(spark, sf001):
+    from kestrel.sources.tables import read_table
+
+    sql_rows = [tuple(r) for r in jobs.top_sessions(spark, sf001).collect()]
+    frame_rows = [tuple(r) for r in weblog.top_sessions(read_table(spark, sf001, "page_views")).collect()]
+    assert sql_rows == frame_rows
+
+
+def test_page_view_text_reader(spark, scratch_dir):
+    import os
+
+    path = os.path.join(scratch_dir, "views.txt")
+    # Made-up page-view lines for the test.
+    with open(path, "w") as handle:
+        handle.write("2026-03-01 10:00:00\t/a\ts1\t\t10.0.0.1\t7\t12\textra\n/b\n")
+    rows = sorted((tuple(r) for r in weblog.read_page_views(spark, path).collect()), key=repr)
+    assert rows == sorted(
+        [("2026-03-01 10:00:00", "/a", "s1", "", "10.0.0.1", "7", "12"), ("/b", None, None, None, None, None, None)],
+        key=repr,
+    )
