@@ -17,6 +17,7 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__name__).iterdir()

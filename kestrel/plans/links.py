@@ -15,10 +15,12 @@ def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undirected_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every linked page pair in both directions, once."""
     return graph.undirected(link_edges(spark, data_dir))
 
 
 def pagerank(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
+    """Unnormalised PageRank after ``iterations`` rounds."""
     ranks = graph.pagerank(link_edges(spark, data_dir), iterations)
     return ranks.select("page", "rank")
 

@@ -13,6 +13,7 @@ DEFAULT_SEED = 42
 
 
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page-view table."""
     return read_table(spark, data_dir, "page_views")
 
 
@@ -82,6 +83,7 @@ def category_multilabel_metrics(spark: SparkSession, data_dir: str, cutoff: str
 
 
 def category_per_label_metrics(spark: SparkSession, data_dir: str, cutoff: str = CATEGORY_CUTOFF_DAY) -> DataFrame:
+    """Precision, recall and F1 of each category browsed in the second half of the month."""
     from kestrel.operators import metrics
 
     return metrics.per_label_metrics(_user_category_sets(spark, data_dir, cutoff), "predicted", "actual", "category")
@@ -103,9 +105,11 @@ def _epoch_seconds(text_col: str):
 
 def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session: duration in seconds (+1), censor flag and two features."""
-    views = page_views(spark, data_dir).where(F.col("session_id").isNotNull())
-    timed = views.select("session_id", "url", _epoch_seconds("track_time").alias("t")).where(F.col("t").isNotNull())
-    latest = timed.agg(F.max("t")).first()[0]
+    timed_all = page_views(spark, data_dir).select(
+        "session_id", "url", _epoch_seconds("track_time").alias("t")
+    ).where(F.col("t").isNotNull())
+    latest = timed_all.agg(F.max("t")).first()[0]
+    timed = timed_all.where(F.col("session_id").isNotNull())
     per_session = timed.groupBy("session_id").agg(
         F.min("t").alias("first"),
         F.max("t").alias("last"),

@@ -16,6 +16,7 @@ SEED = 42
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review table."""
     return read_table(spark, data_dir, "reviews")
 
 
@@ -35,24 +36,29 @@ def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> No
 
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` most frequent words of the review texts."""
     return text.top_words(word_count(spark, data_dir), k)
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased review text split at every white-space character."""
     return text.tokenize(reviews(spark, data_dir).select("review_id", "text")).select("review_id", "tokens")
 
 
 def review_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased review text split into word tokens at every non-word character."""
     tokens = text.regex_tokenize(reviews(spark, data_dir).select("review_id", "text"))
     return tokens.select("review_id", "tokens")
 
 
 def review_tokens_no_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review tokens without English stop words, ignoring case."""
     filtered = text.remove_stop_words(review_tokens(spark, data_dir), "tokens", "kept")
     return filtered.select("review_id", F.col("kept").alias("tokens"))
 
 
 def review_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive token pairs of each review."""
     grams = text.ngrams(review_tokens(spark, data_dir), "tokens", "bigrams", 2)
     return grams.select("review_id", "bigrams")
 
@@ -65,6 +71,7 @@ def review_hashed_tf(spark: SparkSession, data_dir: str, num_features: int = 20)
 
 
 def review_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact-term TF-IDF weights of every review."""
     return text.exact_tf_idf(review_tokens(spark, data_dir), "review_id", "tokens")
 
 
@@ -102,6 +109,7 @@ def review_word_synonyms(
 
 
 def labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with a label and a text."""
     return reviews(spark, data_dir).where(F.col("label").isNotNull() & F.col("text").isNotNull())
 
 
@@ -178,6 +186,7 @@ def review_cross_validation(spark: SparkSession, data_dir: str, folds: int = 2)
         evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"),
         numFolds=folds,
         foldCol="fold",
+        parallelism=min(len(grid), 4),
     )
     fitted = cv.fit(with_folds.persist())
     settings = [

@@ -21,6 +21,7 @@ TREE_SEED = 42
 
 
 def svm_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw LIBSVM text lines."""
     return read_table(spark, data_dir, "svm_lines").select("line")
 
 
@@ -59,11 +60,13 @@ def feature_vectors_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_feature_binarize(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Dense features turned into 0/1 by a strict threshold."""
     dense, _ = dense_rows(spark, data_dir)
     return features.binarize(dense, "x", "binary", threshold).select("label", "binary")
 
 
 def svm_vector_index(spark: SparkSession, data_dir: str, max_categories: int = 10) -> DataFrame:
+    """Dense features with low-cardinality dimensions recoded as category indexes."""
     dense, _ = dense_rows(spark, data_dir)
     indexed, categorical = features.index_vector(dense, "x", "indexed", max_categories)
     cats = F.array(*[F.lit(int(c)) for c in categorical]).cast("array<int>")
@@ -71,6 +74,7 @@ def svm_vector_index(spark: SparkSession, data_dir: str, max_categories: int = 1
 
 
 def svm_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense features scaled to unit L1 norm and to unit maximum norm."""
     dense, _ = dense_rows(spark, data_dir)
     l1 = features.normalize(dense, "x", "l1", 1.0)
     both = features.normalize(l1, "x", "linf", float("inf"))
@@ -78,23 +82,27 @@ def svm_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense features divided by each dimension's sample standard deviation."""
     dense, _ = dense_rows(spark, data_dir)
     return features.standardize(dense, "x", "scaled").select("label", "scaled")
 
 
 def svm_scale_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense features multiplied by the weight ``d mod 3`` of their dimension."""
     dense, dim = dense_rows(spark, data_dir)
     weights = [float(d % 3) for d in range(dim)]
     return features.scale_elementwise(dense, "x", "weighted", weights).select("label", "weighted")
 
 
 def svm_poly_expand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degree-2 polynomial expansion of the first two coordinates."""
     parsed = formats.with_dense(svm_parse(spark, data_dir), "x")
     first_two = parsed.select("label", F.array(coordinate("x", 0), coordinate("x", 1)).alias("xy"))
     return features.expand_polynomial(first_two, "xy", "poly", 2).select("label", "poly")
 
 
 def svm_pca(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Projection of the dense features on their top ``k`` principal components."""
     dense, _ = dense_rows(spark, data_dir)
     return features.pca(dense, "x", "pca", k).select("label", "pca")
 
@@ -158,6 +166,7 @@ def run_kmeans_lloyd(spark: SparkSession, input_path: str, k: int, tol: float, o
 
 
 def logistic_gradient_descent(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
+    """Weights after ``iterations`` full-sum gradient steps of logistic loss from zero."""
     dense, dim = dense_rows(spark, data_dir)
     points = dense.select("x", F.when(F.col("label") > 0, 1.0).otherwise(-1.0).alias("y"))
     w = iterative.logistic_gradient_descent(points, "x", "y", dim, iterations)
@@ -165,6 +174,7 @@ def logistic_gradient_descent(spark: SparkSession, data_dir: str, iterations: in
 
 
 def run_logistic_gradient_descent(spark: SparkSession, input_path: str, iterations: int, output_path: str) -> None:
+    """Job entry point: LIBSVM text in, ``(dim, weight)`` Parquet out."""
     parsed, _, dim = formats.parse_libsvm_sized(formats.read_lines(spark, input_path))
     dense = formats.with_dense(parsed, "x")
     points = dense.select("x", F.when(F.col("label") > 0, 1.0).otherwise(-1.0).alias("y"))
@@ -174,7 +184,7 @@ def run_logistic_gradient_descent(spark: SparkSession, input_path: str, iteratio
     ).parquet(output_path)
 
 
-def _stand_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _first_coordinate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     dense, _ = dense_rows(spark, data_dir)
     return dense.select(
         F.when(F.col("label") > 0, 1.0).otherwise(0.0).alias("label"), coordinate("x", 0).alias("score")
@@ -182,7 +192,8 @@ def _stand_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.binary_metrics(_stand_in_scores(spark, data_dir), "score", "label")
+    """Curve areas of the first coordinate as a score for the positive label."""
+    return metrics.binary_metrics(_first_coordinate_scores(spark, data_dir), "score", "label")
 
 
 def _three_class(dense: DataFrame) -> DataFrame:
@@ -193,11 +204,14 @@ def _three_class(dense: DataFrame) -> DataFrame:
 
 
 def svm_multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of a rule-based three-class prediction: the class is the largest of
+    coordinates 0-2 and the prediction the largest of coordinates 0, 1 and 3."""
     dense, _ = dense_rows(spark, data_dir)
     return metrics.multiclass_metrics(_three_class(dense))
 
 
 def svm_per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall and F1 of the same rule-based three-class prediction."""
     dense, _ = dense_rows(spark, data_dir)
     return metrics.per_class_metrics(_three_class(dense))
 
@@ -211,6 +225,7 @@ def _vec(df: DataFrame, label) -> DataFrame:
 
 
 def svm_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elastic-net linear regression judged by hold-out RMSE."""
     from pyspark.ml.regression import LinearRegression
 
     dense, _ = dense_rows(spark, data_dir)
@@ -239,6 +254,7 @@ def _accuracy_table(spark: SparkSession, train_rows: int, rep: dict) -> DataFram
 
 
 def svm_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elastic-net logistic regression judged by hold-out accuracy."""
     from pyspark.ml.classification import LogisticRegression
 
     dense, _ = dense_rows(spark, data_dir)
@@ -254,6 +270,7 @@ def _class_rows(dense: DataFrame, feature_dims: list[int] | None = None) -> Data
 
 
 def svm_multinomial_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multinomial logistic regression of the three classes judged by hold-out accuracy."""
     from pyspark.ml.classification import LogisticRegression
 
     dense, _ = dense_rows(spark, data_dir)
@@ -264,6 +281,7 @@ def svm_multinomial_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 4-5-4-3 perceptron on the first four coordinates judged by hold-out accuracy."""
     from pyspark.ml.classification import MultilayerPerceptronClassifier
 
     dense, _ = dense_rows(spark, data_dir)
@@ -317,6 +335,7 @@ def _tree_classification(spark: SparkSession, data_dir: str, kind: str):
 
 
 def svm_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini decision tree with indexed labels and features: hold-out error and tree text."""
     model, train_rows, rep = _tree_classification(spark, data_dir, "tree")
     tree_text = model.stages[-1].toDebugString
     return _report(
@@ -327,18 +346,21 @@ def svm_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-tree random forest judged by hold-out error."""
     _, train_rows, rep = _tree_classification(spark, data_dir, "forest")
     return _report(spark, "train_rows bigint, test_rows bigint, test_error double",
                    (train_rows, rep["rows"], 1.0 - rep["accuracy"]))
 
 
 def svm_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted trees (logistic loss) judged by hold-out error."""
     _, train_rows, rep = _tree_classification(spark, data_dir, "boosted")
     return _report(spark, "train_rows bigint, test_rows bigint, test_error double",
                    (train_rows, rep["rows"], 1.0 - rep["accuracy"]))
 
 
 def tree_regressor_pipeline(kind: str = "tree", max_categories: int = 4):
+    """Feature indexer and a variance tree learner (single, forest or boosted)."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorIndexer
     from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
@@ -378,16 +400,19 @@ def _rmse_table(spark: SparkSession, train_rows: int, rep: dict) -> DataFrame:
 
 
 def svm_tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variance decision tree judged by hold-out RMSE."""
     _, n, rep, _ = _tree_regression(spark, data_dir, "tree")
     return _rmse_table(spark, n, rep)
 
 
 def svm_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-tree random forest regressor judged by hold-out RMSE."""
     _, n, rep, _ = _tree_regression(spark, data_dir, "forest")
     return _rmse_table(spark, n, rep)
 
 
 def svm_boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted regression trees (squared loss) judged by hold-out RMSE."""
     _, n, rep, _ = _tree_regression(spark, data_dir, "boosted")
     return _rmse_table(spark, n, rep)
 
@@ -427,6 +452,7 @@ def svm_kmeans(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1) ->
 
 
 def svm_gaussian_mixture(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """Two-component Gaussian mixture: weights, means, covariances and hard counts."""
     from pyspark.ml.clustering import GaussianMixture
 
     dense, _ = dense_rows(spark, data_dir)

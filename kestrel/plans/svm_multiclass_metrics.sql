@@ -1,4 +1,4 @@
--- Accuracy and label-weighted measures of the three-class stand-in prediction.
+-- Accuracy and label-weighted measures of the rule-based three-class prediction.
 WITH stripped AS (
     SELECT regexp_replace(line, '^\s+|\s+$', '', 'g') AS s FROM svm_lines WHERE line IS NOT NULL
 ), pieces AS (

@@ -21,6 +21,7 @@ USER_CELL_COLUMNS = {
 
 
 def site_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user table."""
     return read_table(spark, data_dir, "site_users")
 
 
@@ -51,6 +52,7 @@ def run_user_upsert(spark: SparkSession, users_path: str, updates_path: str, out
 
 
 def latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of every cell."""
     return keyed.latest_versions(read_table(spark, data_dir, "cells"))
 
 

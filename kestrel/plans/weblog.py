@@ -14,6 +14,7 @@ from kestrel.sources.tables import read_table
 
 
 def track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw tracker lines."""
     return read_table(spark, data_dir, "track_log").select("line")
 
 
@@ -28,16 +29,19 @@ def daily_traffic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views per day."""
     return weblog.daily_page_views(weblog.parse_track_log(track_lines(spark, data_dir), keep=("url",)))
 
 
 def daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct visitors per day."""
     return weblog.daily_unique_visitors(
         weblog.parse_track_log(track_lines(spark, data_dir), keep=("guid",))
     )
 
 
 def top_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` urls with most page views, ranked."""
     return weblog.top_pages(weblog.parse_track_log(track_lines(spark, data_dir), keep=("url",)), k)
 
 
@@ -47,12 +51,14 @@ def track_log_as_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and active days per registered user, with names."""
     log = weblog.parse_track_log(track_lines(spark, data_dir), keep=("url", "end_user_id"))
     users = read_table(spark, data_dir, "site_users")
     return weblog.user_traffic_profile(log, users)
 
 
 def page_view_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of page-view records."""
     return relational.row_count(read_table(spark, data_dir, "page_views"))
 
 
@@ -72,6 +78,25 @@ def top_sessions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     )
 
 
+def run_top_sessions(spark: SparkSession, input_path: str, k: int = 10, output_path: str | None = None) -> DataFrame:
+    """Job entry point: top sessions of a Parquet page-view table, queried through a view."""
+    views = spark.read.parquet(input_path)
+    result = relational.run_sql(
+        spark,
+        f"""
+        SELECT session_id, count(*) AS total
+        FROM page_views
+        GROUP BY session_id
+        ORDER BY total DESC, session_id ASC NULLS LAST
+        LIMIT {int(k)}
+        """,
+        page_views=views,
+    )
+    if output_path:
+        result.write.mode("overwrite").parquet(output_path)
+    return result
+
+
 def run_daily_traffic(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Job entry point: raw track-log lines (text or a Parquet ``line`` column) to a
     Parquet ``(day, pv, uv)`` table."""
@@ -84,6 +109,7 @@ def run_daily_traffic(spark: SparkSession, input_path: str, output_path: str) ->
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command line: ``python -m kestrel.plans.weblog <input> <output>``."""
     import sys
 
     args = sys.argv[1:] if argv is None else argv
