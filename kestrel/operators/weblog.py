@@ -77,6 +77,35 @@ def daily_traffic(log: DataFrame) -> DataFrame:
     return daily.where(F.col("pv") > 0)
 
 
+def hourly_traffic(log: DataFrame) -> DataFrame:
+    """``(day, hour, pv, uv)`` per hour with page views, from parsed lines holding ``track_time``.
+
+    ``hour`` is characters 12-13 of the track time, as text; the same
+    two-step exact distinct count as :func:`daily_traffic`.
+    """
+    hourly = log.select("day", F.substring("track_time", 12, 2).alias("hour"), "url", "guid")
+    per_visitor = hourly.groupBy("day", "hour", "guid").agg(F.count_if(has_text("url")).alias("pv"))
+    per_hour = per_visitor.groupBy("day", "hour").agg(
+        F.sum("pv").cast("bigint").alias("pv"), F.count("*").alias("uv")
+    )
+    return per_hour.where(F.col("pv") > 0)
+
+
+def referer_host(referer: str | Column) -> Column:
+    """Host part of a referring url (``scheme://host[:port]/...``), lower-cased; empty when absent."""
+    c = F.col(referer) if isinstance(referer, str) else referer
+    return F.lower(F.regexp_extract(c, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)", 1))
+
+
+def top_referers(log: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` referring hosts with most page views; lines without a host are left out."""
+    from kestrel.operators.relational import top_k_ranked
+
+    hosts = log.where(has_text("url")).select(referer_host("referer").alias("host")).where(F.col("host") != "")
+    counts = hosts.groupBy("host").agg(F.count("*").alias("pv"))
+    return top_k_ranked(counts, k, [F.desc("pv"), F.asc("host")], ["host", "pv"])
+
+
 def daily_page_views(log: DataFrame) -> DataFrame:
     """``(day, pv)``: valid lines per day whose url is not blank."""
     return (

@@ -45,6 +45,18 @@ def top_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return weblog.top_pages(weblog.parse_track_log(track_lines(spark, data_dir), keep=("url",)), k)
 
 
+def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and exact unique visitors per hour of the track log."""
+    log = weblog.parse_track_log(track_lines(spark, data_dir), keep=("url", "guid", "track_time"))
+    return weblog.hourly_traffic(log)
+
+
+def top_referers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The referring hosts that bring the most page views."""
+    log = weblog.parse_track_log(track_lines(spark, data_dir), keep=("url", "referer"))
+    return weblog.top_referers(log, k)
+
+
 def track_log_as_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tracker lines read with the seven-field page-view layout."""
     return weblog.lines_as_page_views(track_lines(spark, data_dir))

@@ -19,6 +19,8 @@ JOBS = {
     "user_traffic_profile": jobs.user_traffic_profile,
     "page_view_total": jobs.page_view_total,
     "top_sessions": jobs.top_sessions,
+    "hourly_traffic": jobs.hourly_traffic,
+    "top_referers": jobs.top_referers,
 }
 
 
@@ -27,7 +29,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), reference_sql(name), sf001)
 
 
-@pytest.mark.parametrize("name", ["daily_traffic", "daily_traffic_metrics", "user_traffic_profile"])
+@pytest.mark.parametrize("name", ["daily_traffic", "daily_traffic_metrics", "user_traffic_profile", "hourly_traffic", "top_referers"])
 def test_odd_rows_match_reference_sql(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
 
