@@ -91,19 +91,16 @@ def hourly_traffic(log: DataFrame) -> DataFrame:
     return per_hour.where(F.col("pv") > 0)
 
 
-def referer_host(referer: str | Column) -> Column:
-    """Host part of a referring url (``scheme://host[:port]/...``), lower-cased; empty when absent."""
-    c = F.col(referer) if isinstance(referer, str) else referer
-    return F.lower(F.regexp_extract(c, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)", 1))
-
-
 def top_referers(log: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` referring hosts with most page views; lines without a host are left out."""
+    """The ``k`` referring pages (exact referrer url) with most page views; blank referrers left out."""
     from kestrel.operators.relational import top_k_ranked
 
-    hosts = log.where(has_text("url")).select(referer_host("referer").alias("host")).where(F.col("host") != "")
-    counts = hosts.groupBy("host").agg(F.count("*").alias("pv"))
-    return top_k_ranked(counts, k, [F.desc("pv"), F.asc("host")], ["host", "pv"])
+    counts = (
+        log.where(has_text("url") & has_text("referer"))
+        .groupBy("referer")
+        .agg(F.count("*").alias("pv"))
+    )
+    return top_k_ranked(counts, k, [F.desc("pv"), F.asc("referer")], ["referer", "pv"])
 
 
 def daily_page_views(log: DataFrame) -> DataFrame:

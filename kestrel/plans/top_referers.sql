@@ -1,13 +1,12 @@
--- The ten referring hosts with the most page views, ties by host.
+-- The ten referring pages with the most page views, ties by referrer.
 WITH fields AS (
     SELECT string_split(line, chr(9)) AS f
     FROM track_log
     WHERE regexp_matches(line, '\S') AND len(string_split(line, chr(9))) > 20
-), hosts AS (
-    SELECT lower(regexp_extract(f[3], '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)', 1)) AS host
-    FROM fields WHERE regexp_matches(f[2], '\S')
 ), counts AS (
-    SELECT host, count(*) AS pv FROM hosts WHERE host <> '' GROUP BY host
+    SELECT f[3] AS referer, count(*) AS pv
+    FROM fields WHERE regexp_matches(f[2], '\S') AND regexp_matches(f[3], '\S')
+    GROUP BY f[3]
 )
-SELECT CAST(row_number() OVER (ORDER BY pv DESC, host) AS INTEGER) AS rank, host, pv
-FROM counts ORDER BY pv DESC, host LIMIT 10
+SELECT CAST(row_number() OVER (ORDER BY pv DESC, referer) AS INTEGER) AS rank, referer, pv
+FROM counts ORDER BY pv DESC, referer LIMIT 10

@@ -52,7 +52,7 @@ def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_referers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The referring hosts that bring the most page views."""
+    """The referring pages that bring the most page views."""
     log = weblog.parse_track_log(track_lines(spark, data_dir), keep=("url", "referer"))
     return weblog.top_referers(log, k)
 
