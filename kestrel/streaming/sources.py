@@ -52,31 +52,39 @@ def stream_files(
     )
 
 
-def stream_queue(spark: SparkSession, frames: list[DataFrame], directory: str) -> DataFrame:
-    """Replay a list of tables as a stream, one table per micro-batch, in list order.
+def stream_queue(
+    spark: SparkSession, frames: list[DataFrame], directory: str, tag: str = "frame"
+) -> DataFrame:
+    """Replay a list of tables as a stream, in list order, each row tagged with its table's position.
 
-    Each table is written as Parquet under ``directory`` before the stream
-    starts; the stream then takes one staged folder per trigger.
+    The tables are written in parallel as Parquet under ``directory`` (one
+    folder per table, modification times in list order), so no table passes
+    through a single task. The stream takes one table's files per trigger
+    when the tables have equal file counts; per-table results should group by
+    ``tag``, which keeps them right whatever the batch boundaries.
     """
     import os
 
+    from pyspark.sql import functions as F
+
     from kestrel.session import join_path, local_path
 
-    schema = frames[0].schema
     for i, frame in enumerate(frames):
-        target = join_path(directory, f"part-{i:06d}")
-        frame.coalesce(1).write.mode("overwrite").parquet(target)
+        target = join_path(directory, f"{tag}={i:06d}")
+        frame.write.mode("overwrite").parquet(target)
         where = local_path(target)
         if where is not None:
             for name in os.listdir(where):
                 os.utime(os.path.join(where, name), (1_700_000_000 + i, 1_700_000_000 + i))
-    return (
+    schema = frames[0].schema
+    stream = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .parquet(directory)
     )
+    position = F.regexp_extract(F.col("_metadata.file_path"), rf"/{tag}=([0-9]+)/", 1).cast("int")
+    return stream.select(*[F.col(c) for c in schema.names], position.alias(tag))
 
 
 def decode_messages(messages: DataFrame, payload: str = "value", out: str = "line") -> DataFrame:

@@ -51,14 +51,14 @@ def test_vector_stats(spark):
 def test_queue_stream_counts_by_key(spark, scratch_dir):
     frames = [inline.id_range(spark, 1, 1001) for _ in range(3)]
     stream = sources.stream_queue(spark, frames, os.path.join(scratch_dir, "queue"))
-    seen = []
+    out = os.path.join(scratch_dir, "out")
 
-    def collect(batch, batch_id):
-        seen.append(sorted((r.k, r.n) for r in batch.groupBy(F.pmod("id", F.lit(10)).alias("k")).agg(F.count("*").alias("n")).collect()))
+    def count(batch, _):
+        return batch.groupBy("frame", F.pmod("id", F.lit(10)).alias("k")).agg(F.count("*").alias("n"))
 
-    q = stream.writeStream.foreachBatch(collect).option("checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start()
-    q.awaitTermination()
-    assert len(seen) == 3 and all(b == [(k, 100) for k in range(10)] for b in seen)
+    jobs.per_batch(stream, count, out, os.path.join(scratch_dir, "ck")).awaitTermination()
+    got = jobs.read_batches(spark, out).groupBy("frame", "k").agg(F.sum("n").alias("n")).collect()
+    assert sorted((r.frame, r.k, r.n) for r in got) == [(f, k, 100) for f in range(3) for k in range(10)]
 
 
 def test_word_counts_per_batch(spark, scratch_dir):
