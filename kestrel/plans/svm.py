@@ -31,6 +31,12 @@ def svm_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed
 
 
+def svm_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LIBSVM lines set aside as malformed, with their text (blank and comment lines are not malformed)."""
+    _, malformed = formats.parse_libsvm(svm_lines(spark, data_dir))
+    return malformed
+
+
 def run_svm_parse(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str) -> None:
     """Job entry point: parse LIBSVM text into a Parquet table, keeping malformed lines aside."""
     lines = (

@@ -15,6 +15,7 @@ from tests.oracle import assert_same
 
 EXACT = {
     "svm_parse": jobs.svm_parse,
+    "svm_malformed_lines": jobs.svm_malformed_lines,
     "feature_vectors_write": jobs.feature_vectors_write,
     "svm_feature_binarize": jobs.svm_feature_binarize,
     "svm_normalize": jobs.svm_normalize,
@@ -33,7 +34,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(EXACT[name](spark, sf001), reference_sql(name), sf001)
 
 
-@pytest.mark.parametrize("name", ["svm_parse", "svm_normalize", "svm_multiclass_metrics"])
+@pytest.mark.parametrize("name", ["svm_parse", "svm_malformed_lines", "svm_normalize", "svm_multiclass_metrics"])
 def test_odd_rows_match_reference_sql(spark, odd_dir, name):
     assert_same(EXACT[name](spark, odd_dir), reference_sql(name), odd_dir)
 
