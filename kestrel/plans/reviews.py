@@ -75,8 +75,14 @@ def review_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.exact_tf_idf(review_tokens(spark, data_dir), "review_id", "tokens")
 
 
+# Word2Vec merges one vocabulary-sized model per partition on the driver after
+# every pass, so more partitions cost driver memory and lower vector quality;
+# the training data is still read in parallel.
+WORD2VEC_MAX_PARTITIONS = 32
+
+
 def _word2vec_partitions(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism)
+    return max(1, min(spark.sparkContext.defaultParallelism, WORD2VEC_MAX_PARTITIONS))
 
 
 def review_doc_vectors(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
