@@ -17,11 +17,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
-    """Expose tables to SQL and to ``spark.read.table`` under their own names.
+    """Expose the folder's tables to SQL and to ``spark.read.table`` under their own names.
 
-    A session with a persistent catalog already holds the tables; this helper
-    only adds session views for names the catalog does not know.
+    They are registered as session views, replacing earlier views of the same
+    name, so a job always reads the folder it was given.
     """
     for name in names:
-        if not spark.catalog.tableExists(name):
-            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)

@@ -51,3 +51,10 @@ def test_salary_buckets_edges(spark):
     )
     got = {r.empno: r.bucket for r in features.bucketize(df, "sal", "bucket", jobs.SALARY_SPLITS).collect()}
     assert got == {1: 0, 2: 1, 3: 2, 4: 4, 5: 4}
+
+
+def test_catalog_job_follows_the_folder(spark, sf0001, sf001):
+    small = jobs.employee_departments(spark, sf0001).count()
+    large = jobs.employee_departments(spark, sf001).count()
+    assert small < large
+    assert jobs.employee_departments(spark, sf0001).count() == small
