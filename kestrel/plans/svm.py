@@ -514,12 +514,15 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     results = []
 
     def compare(name: str, model, loaded, rows: DataFrame, pred: str = "prediction"):
-        keyed = rows.withColumn("_rid", F.monotonically_increasing_id()).persist()
-        before = model.transform(keyed).select("_rid", F.col(pred).alias("a"))
-        after = loaded.transform(keyed).select("_rid", F.col(pred).alias("b"))
-        mismatches = before.join(after, "_rid").where(~F.col("a").eqNullSafe(F.col("b"))).count()
-        results.append((name, keyed.count(), mismatches))
-        keyed.unpersist()
+        # Both models score the same row in one pass: the first prediction is kept
+        # and the model's working columns dropped before the reloaded model runs.
+        inputs = rows.columns
+        first = model.transform(rows).select(*inputs, F.col(pred).alias("_before"))
+        both = loaded.transform(first).select(F.col("_before"), F.col(pred).alias("_after"))
+        counts = both.agg(
+            F.count("*").alias("n"), F.count_if(~F.col("_before").eqNullSafe(F.col("_after"))).alias("bad")
+        ).first()
+        results.append((name, int(counts["n"]), int(counts["bad"])))
 
     dense, _ = dense_rows(spark, data_dir)
     train, test = _split(dense, 0.7, SPLIT_SEED)

@@ -156,3 +156,9 @@ def test_fit_with_params_reports_overrides(spark, sf0001):
     lr = LogisticRegression(maxIter=10)
     _, effective = models.fit_with_params(lr, jobs._binary(dense), {lr.maxIter: 20, lr.thresholds: [0.45, 0.55]})
     assert effective["maxIter"] == 20 and effective["thresholds"] == [0.45, 0.55]
+
+
+def test_models_predict_the_same_after_reload(spark, sf0001):
+    rows = jobs.model_save_reload(spark, sf0001).collect()
+    assert {r.model for r in rows} >= {"tree_classifier", "forest_regressor", "boosted_regressor", "isotonic_regression", "als"}
+    assert all(r.mismatches == 0 and r.rows > 0 for r in rows)
