@@ -56,3 +56,14 @@ def fit_with_params(estimator, df: DataFrame, overrides: dict) -> tuple:
     model = estimator.fit(df, overrides)
     effective = {p.name: v for p, v in model.extractParamMap().items()}
     return model, effective
+
+
+def fit_cached(estimator, train: DataFrame) -> tuple:
+    """Fit on a cached copy of the training rows (estimators pass over them many
+    times); return the model and the row count, and release the cache."""
+    cached = train.persist()
+    try:
+        model = estimator.fit(cached)
+        return model, cached.count()
+    finally:
+        cached.unpersist()

@@ -142,6 +142,7 @@ def session_survival_regression(spark: SparkSession, data_dir: str) -> DataFrame
     model = AFTSurvivalRegression(
         labelCol="scaled", censorCol="censor", quantileProbabilities=[0.3, 0.6], quantilesCol="q"
     ).fit(rows)
+    lengths.unpersist()
     q = to_array("q")
     return model.transform(rows).select(
         "session_id",

@@ -203,7 +203,9 @@ def review_cross_validation(spark: SparkSession, data_dir: str, folds: int = 2)
         foldCol="fold",
         parallelism=min(len(grid), 4),
     )
-    fitted = cv.fit(with_folds.persist())
+    cached = with_folds.persist()
+    fitted = cv.fit(cached)
+    cached.unpersist()
     settings = [
         (int(pm[hashing.numFeatures]), float(pm[logistic.regParam]), float(metric))
         for pm, metric in zip(grid, fitted.avgMetrics)

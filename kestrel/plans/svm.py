@@ -236,14 +236,15 @@ def svm_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
     dense, _ = dense_rows(spark, data_dir)
     train, test = _split(dense, 0.7, SPLIT_SEED)
-    train, test = _vec(train, F.col("label")).persist(), _vec(test, F.col("label"))
-    model = LinearRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, standardization=True).fit(train)
+    train, test = _vec(train, F.col("label")), _vec(test, F.col("label"))
+    estimator = LinearRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, standardization=True)
+    model, train_rows = models.fit_cached(estimator, train)
     rep = models.rmse_report(model.transform(test))
     nonzero = sum(1 for c in model.coefficients.toArray() if c != 0.0)
     return _report(
         spark,
         "train_rows bigint, test_rows bigint, test_rmse double, test_label_stddev double, nonzero int",
-        (train.count(), rep["rows"], rep["rmse"], rep["stddev"], nonzero),
+        (train_rows, rep["rows"], rep["rmse"], rep["stddev"], nonzero),
     )
 
 
@@ -265,9 +266,9 @@ def svm_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
     dense, _ = dense_rows(spark, data_dir)
     train, test = _split(dense, 0.7, SPLIT_SEED)
-    train, test = _binary(train).persist(), _binary(test)
-    model = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8).fit(train)
-    return _accuracy_table(spark, train.count(), models.accuracy_report(model.transform(test)))
+    train, test = _binary(train), _binary(test)
+    model, train_rows = models.fit_cached(LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8), train)
+    return _accuracy_table(spark, train_rows, models.accuracy_report(model.transform(test)))
 
 
 def _class_rows(dense: DataFrame, feature_dims: list[int] | None = None) -> DataFrame:
@@ -281,9 +282,9 @@ def svm_multinomial_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
     dense, _ = dense_rows(spark, data_dir)
     train, test = _split(dense, 0.6, 11)
-    train, test = _class_rows(train).persist(), _class_rows(test)
-    model = LogisticRegression(family="multinomial", regParam=0.0, maxIter=100).fit(train)
-    return _accuracy_table(spark, train.count(), models.accuracy_report(model.transform(test)))
+    train, test = _class_rows(train), _class_rows(test)
+    model, train_rows = models.fit_cached(LogisticRegression(family="multinomial", regParam=0.0, maxIter=100), train)
+    return _accuracy_table(spark, train_rows, models.accuracy_report(model.transform(test)))
 
 
 def svm_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,9 +293,10 @@ def svm_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     dense, _ = dense_rows(spark, data_dir)
     train, test = _split(dense, 0.6, 1234)
-    train, test = _class_rows(train, [0, 1, 2, 3]).persist(), _class_rows(test, [0, 1, 2, 3])
-    model = MultilayerPerceptronClassifier(layers=[4, 5, 4, 3], maxIter=100, blockSize=128, seed=1234).fit(train)
-    return _accuracy_table(spark, train.count(), models.accuracy_report(model.transform(test)))
+    train, test = _class_rows(train, [0, 1, 2, 3]), _class_rows(test, [0, 1, 2, 3])
+    estimator = MultilayerPerceptronClassifier(layers=[4, 5, 4, 3], maxIter=100, blockSize=128, seed=1234)
+    model, train_rows = models.fit_cached(estimator, train)
+    return _accuracy_table(spark, train_rows, models.accuracy_report(model.transform(test)))
 
 
 def tree_classifier_pipeline(max_depth: int = 5, max_bins: int = 32, max_categories: int = 4, kind: str = "tree"):
@@ -334,10 +336,10 @@ def _tree_classification(spark: SparkSession, data_dir: str, kind: str):
     dense, _ = dense_rows(spark, data_dir)
     train, test = _split(dense, 0.7, SPLIT_SEED)
     label = F.when(F.col("label") > 0, 1.0).otherwise(0.0) if kind == "boosted" else F.col("label")
-    train, test = _vec(train, label).persist(), _vec(test, label)
-    model = tree_classifier_pipeline(kind=kind).fit(train)
+    train, test = _vec(train, label), _vec(test, label)
+    model, train_rows = models.fit_cached(tree_classifier_pipeline(kind=kind), train)
     rep = _classifier_error(model, test)
-    return model, train.count(), rep
+    return model, train_rows, rep
 
 
 def svm_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,10 +393,10 @@ def tree_regressor_pipeline(kind: str = "tree", max_categories: int = 4):
 def _tree_regression(spark: SparkSession, data_dir: str, kind: str):
     dense, _ = dense_rows(spark, data_dir)
     train, test = _split(dense, 0.7, SPLIT_SEED)
-    train, test = _vec(train, F.col("label")).persist(), _vec(test, F.col("label"))
-    model = tree_regressor_pipeline(kind).fit(train)
+    train, test = _vec(train, F.col("label")), _vec(test, F.col("label"))
+    model, train_rows = models.fit_cached(tree_regressor_pipeline(kind), train)
     rep = models.rmse_report(model.transform(test))
-    return model, train.count(), rep, test
+    return model, train_rows, rep, test
 
 
 def _rmse_table(spark: SparkSession, train_rows: int, rep: dict) -> DataFrame:
