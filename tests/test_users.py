@@ -62,3 +62,18 @@ def test_positions_spread_hot_value(spark):
     assert [r.pos for r in got] == list(range(1, 10005))
     values = [r.n for r in got]
     assert values == sorted(values) and values[0] == -3 and values[-1] == 9
+
+
+def test_put_cells_newest_wins(spark):
+    schema = "row_key string, family string, qualifier string, version long, value string"
+    cells = spark.createDataFrame([("r1", "info", "a", 1, "old"), ("r1", "info", "b", 5, "keep")], schema)
+    puts = spark.createDataFrame([("r1", "info", "a", 2, "new"), ("r1", "info", "b", 4, "stale"), ("r2", "info", "a", 1, None)], schema)
+    got = sorted(tuple(r) for r in keyed.put_cells(cells, puts).collect())
+    assert got == [("r1", "info", "a", 2, "new"), ("r1", "info", "b", 5, "keep"), ("r2", "info", "a", 1, None)]
+
+
+def test_catalog_table_reader(spark, sf0001):
+    from kestrel.sources import files, tables
+
+    tables.register_tables(spark, sf0001, "site_users")
+    assert files.read_catalog_table(spark, "site_users").count() == tables.read_table(spark, sf0001, "site_users").count()
