@@ -74,6 +74,17 @@ def word_counts_per_batch(
     return per_batch(lines, lambda b, _: word_count(b.select(F.col(col).alias("text"))), output, checkpoint, **trigger)
 
 
+def file_word_counts(lines: DataFrame, output: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Word counts of each arriving text file alone (lines split on single spaces, empty
+    words kept), ``(src_file, word, count)`` per batch."""
+
+    def count(batch: DataFrame, _: int) -> DataFrame:
+        words = batch.select("src_file", F.explode(F.split(F.col("line"), " ", -1)).alias("word"))
+        return words.groupBy("src_file", "word").agg(F.count("*").alias("count"))
+
+    return per_batch(lines, count, output, checkpoint, **trigger)
+
+
 def archive_lines(
     lines: DataFrame, output: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:

@@ -137,3 +137,13 @@ def test_key_mod_counts(spark, files, scratch_dir):
     _run(jobs.key_mod_counts(sources.stream_files(spark, files.root), out, os.path.join(scratch_dir, "ck")))
     got = sorted((r.key, r.n) for r in jobs.read_batches(spark, out).collect())
     assert got == [(0, 1), (1, 1), (2, 1), (3, 1)]
+
+
+def test_file_word_counts_restart_per_file(spark, files, scratch_dir):
+    files.add("r1.txt", ["a b a", "c  "])
+    files.add("r2.txt", ["a c"])
+    out = os.path.join(scratch_dir, "out")
+    _run(jobs.file_word_counts(sources.stream_files(spark, files.root, 2), out, os.path.join(scratch_dir, "ck")))
+    got = sorted((r.src_file, r.word, r["count"]) for r in jobs.read_batches(spark, out).collect())
+    assert got == [("r1.txt", "", 2), ("r1.txt", "a", 2), ("r1.txt", "b", 1), ("r1.txt", "c", 1),
+                   ("r2.txt", "a", 1), ("r2.txt", "c", 1)]
