@@ -17,6 +17,33 @@ def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_views")
 
 
+def page_view_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day (first ten characters of the track time): page-view records, distinct
+    sessions and distinct logged-in visitors, from one scan.
+
+    Each record is emitted once as its session and once as its visitor; one
+    aggregate by (day, kind, value) with a map-side combine dedups both, and a
+    second by day counts them, so no per-distinct row copies are made.
+    """
+    views = page_views(spark, data_dir).where(F.col("track_time").isNotNull())
+    day = F.substring("track_time", 1, 10)
+    tagged = views.select(
+        day.alias("day"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("s").alias("kind"), F.col("session_id").alias("value")),
+                F.struct(F.lit("u").alias("kind"), F.col("end_user_id").alias("value")),
+            )
+        ).alias("t"),
+    ).select("day", "t.kind", "t.value")
+    distinct_values = tagged.groupBy("day", "kind", "value").agg(F.count("*").alias("n"))
+    return distinct_values.groupBy("day").agg(
+        F.sum(F.when(F.col("kind") == "s", F.col("n"))).cast("bigint").alias("views"),
+        F.count_if((F.col("kind") == "s") & F.col("value").isNotNull()).alias("sessions"),
+        F.count_if((F.col("kind") == "u") & has_text_or_false("value")).alias("visitors"),
+    )
+
+
 def page_view_sample(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -14,16 +14,19 @@ JOBS = {
     "category_multilabel_metrics": jobs.category_multilabel_metrics,
     "category_per_label_metrics": jobs.category_per_label_metrics,
     "session_frequent_itemsets": jobs.session_frequent_itemsets,
-    "page_view_total": None,
+    "page_view_daily_summary": jobs.page_view_daily_summary,
 }
 
 
-@pytest.mark.parametrize("name", ["category_multilabel_metrics", "category_per_label_metrics", "session_frequent_itemsets"])
+@pytest.mark.parametrize(
+    "name",
+    ["category_multilabel_metrics", "category_per_label_metrics", "session_frequent_itemsets", "page_view_daily_summary"],
+)
 def test_matches_reference_sql(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), reference_sql(name), sf001)
 
 
-@pytest.mark.parametrize("name", ["category_multilabel_metrics", "category_per_label_metrics"])
+@pytest.mark.parametrize("name", ["category_multilabel_metrics", "category_per_label_metrics", "page_view_daily_summary"])
 def test_odd_rows_match_reference_sql(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
 
