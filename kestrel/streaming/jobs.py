@@ -169,24 +169,41 @@ def running_totals(spark: SparkSession, output: str, key: str, value: str, mode:
     return best.select(key, F.col(f"_m.{value}").alias(value))
 
 
+# Largest block list, in visitor ids, joined as a broadcast table. At a few
+# dozen bytes per id this keeps the broadcast hash table within a few MB; a
+# longer list, or one given as a DataFrame, is joined without a hint and left
+# to the optimizer's size statistics.
+BROADCAST_BLOCK_LIMIT = 100_000
+
+
+def _block_table(spark: SparkSession, blocked: Sequence[str] | DataFrame, limit: int) -> DataFrame:
+    if isinstance(blocked, DataFrame):
+        return blocked.select(F.col("guid").cast("string").alias("guid"))
+    ids = sorted(set(blocked))
+    table = spark.createDataFrame([(g,) for g in ids], "guid string")
+    return F.broadcast(table) if len(ids) <= limit else table
+
+
 def blocked_visitor_counts(
     lines: DataFrame,
-    blocked: Sequence[str],
+    blocked: Sequence[str] | DataFrame,
     output: str,
     dropped_output: str,
     checkpoint: str,
+    broadcast_limit: int = BROADCAST_BLOCK_LIMIT,
     **trigger,
 ) -> StreamingQuery:
     """Valid lines per (file, guid) with blocked guids removed; dropped lines per file go to a side table.
 
-    The block list is a parameter given by the user and is joined as a
-    broadcast table. The running total of dropped lines is the sum of the
-    side table, so it survives restarts.
+    The block list is given by the user, either as visitor ids or as a
+    DataFrame with a ``guid`` column. A list of at most ``broadcast_limit``
+    ids is joined as a broadcast table; anything larger is an ordinary join.
+    The table is built once and reused by every batch. The running total of
+    dropped lines is the sum of the side table, so it survives restarts.
     """
+    block = _block_table(lines.sparkSession, blocked, broadcast_limit)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        block = F.broadcast(spark.createDataFrame([(g,) for g in blocked], "guid string"))
         valid = _valid_lines(batch, ("guid",)).persist()
         kept = valid.join(block, "guid", "left_anti")
         dropped = valid.join(block, "guid", "left_semi")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -91,6 +93,32 @@ def test_blocklist_and_dropped_total_across_restart(spark, files, scratch_dir):
     assert got == [("f1.txt", "d", 1), ("f2.txt", "e", 1)]
 
 
+@pytest.mark.parametrize("form", ["table", "long_list"])
+def test_blocklist_as_table_or_over_the_broadcast_limit(spark, files, scratch_dir, form):
+    out, dropped, ck = (os.path.join(scratch_dir, x) for x in ("out", "dropped", "ck"))
+    files.add("f1.txt", [_line("/p", g) for g in "a a d b".split()] + ["short line"])
+    ids = ["a", "b", "c", "b"]
+    if form == "table":
+        blocked, limit = spark.createDataFrame([(g,) for g in ids], "guid string"), jobs.BROADCAST_BLOCK_LIMIT
+    else:
+        blocked, limit = ids, 2
+    _run(jobs.blocked_visitor_counts(sources.stream_files(spark, files.root), blocked, out, dropped, ck, limit))
+    assert [(r.guid, r.n) for r in jobs.read_batches(spark, out).collect()] == [("d", 1)]
+    assert jobs.dropped_total(spark, dropped) == 3
+
+
+def test_block_table_broadcasts_only_within_the_limit(spark):
+    def hinted(table):
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            table.explain("extended")
+        return "broadcast" in text.getvalue().lower()
+
+    assert hinted(jobs._block_table(spark, ["a", "b", "a"], 2))
+    assert not hinted(jobs._block_table(spark, ["a", "b", "c"], 2))
+    assert not hinted(jobs._block_table(spark, spark.createDataFrame([("a",)], "guid string"), 2))
+
+
 def test_recoverable_counts_once_per_file_and_refuse_fresh_start(spark, files, scratch_dir):
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
     files.add("f1.txt", [_line("/a"), _line("/a"), _line(" ")])
