@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connect
@@ -126,6 +126,29 @@ def _shared(members: DataFrame) -> DataFrame:
     return saved(members.join(nodes, "node").select("node", "id", "pivot"))
 
 
+def _crossing(members: DataFrame, key: str) -> DataFrame:
+    """Pairs of members with an equal key in different components, each once.
+
+    Per key, members of the most frequent component meet only the others, so a
+    large group that is connected already costs one comparison a member.
+    """
+    groups = members.groupBy(key, "component").agg(F.count("*").alias("n"))
+    keys = groups.groupBy(key).agg(F.max_by("component", F.struct("n", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
+    open_members = members.join(keys, key)
+    others = open_members.where("component != most").select(key, F.col("id").alias("other"), F.col("component").alias("apart"))
+    pairs = open_members.join(others, key).where("component != apart")
+    return pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+
+
+def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each member, as many as two similar sets can't both be without."""
+    shingles = members.join(sets.select("id", "n", "shingles"), "id").select("id", "component", "n", F.explode("shingles").alias("shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("documents"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("documents", "shingle"))
+    needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    return shingles.join(counts, "shingle").withColumn("rank", rank).where(F.col("rank") <= needed).where("documents > 1").select("id", "component", "shingle")
+
+
 def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, trees: int, node_pairs: int, max_depth: int) -> DataFrame:
     """Links that connect all similar sets: every similar pair is linked, directly or by others.
 
@@ -133,7 +156,9 @@ def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, tre
     compared with one pivot, which joins most of a tight group at a cost of one
     comparison a member. Members in different components are then compared with each
     other if that takes at most `node_pairs` comparisons; larger nodes branch on.
-    Nodes that are left at `max_depth` are compared whatever it takes.
+    What is still together at `max_depth` are large groups of half-similar sets,
+    which branching hardly parts. An exact rule settles them: similar sets
+    share one of their rarest shingles.
     """
     roots = [F.xxhash64(F.lit(i), F.get("tokens", F.lit(i))) for i in range(trees)]
     members = _shared(sets.select(F.explode(F.array(*roots)).alias("node"), "id"))
@@ -142,7 +167,7 @@ def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, tre
     known = full_sets(texts, size).join(wanted, "id")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = known.repartition(parts, "id").persist(StorageLevel.DISK_ONLY)
-    links = component = None
+    links = None
     for depth in range(max_depth + 1):
         star = members.where("id != pivot").select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct()
         found = confirmed(star, known, percent)
@@ -153,11 +178,13 @@ def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, tre
         crossing = (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2
         open_nodes = groups.groupBy("node").agg(crossing.alias("crossing")).where("crossing > 0")
         mixed = saved(placed.join(open_nodes, "node"))
-        few = mixed.where(F.lit(depth == max_depth) | (F.col("crossing") <= node_pairs)).select("node", "id", "component")
-        other = few.select("node", F.col("id").alias("b"), F.col("component").alias("other"))
-        pairs = few.withColumnRenamed("id", "a").join(other, "node").where("a > b and component != other").select("a", "b").distinct()
+        few = mixed.where(F.col("crossing") <= node_pairs).select("node", "id", "component")
+        many = mixed.where(F.col("crossing") > node_pairs).select("node", "id", "component")
+        pairs = _crossing(few, "node")
+        if depth == max_depth:
+            rare = saved(_rare_shingles(many.select("id", "component").distinct(), known, percent))
+            pairs = pairs.unionAll(_crossing(rare, "shingle")).distinct()
         links = saved(links.unionAll(confirmed(pairs, known, percent)))
-        many = mixed.where(F.col("crossing") > node_pairs).select("node", "id")
         if depth == max_depth or many.isEmpty():
             break
         picks = [F.pmod(F.xxhash64("node", F.lit(i)), F.lit(SIGNATURE)).cast("int") for i in range(2)]
@@ -167,7 +194,7 @@ def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, tre
 
 
 def find_near_copies(
-    docs: DataFrame, shingle: int = 5, percent: int = 75, trees: int = 12, node_pairs: int = 500, max_depth: int = 24
+    docs: DataFrame, shingle: int = 5, percent: int = 75, trees: int = 12, node_pairs: int = 500, max_depth: int = 2
 ) -> DataFrame:
     """Group documents linked by a Jaccard similarity of `percent` or more of their shingle sets.
 
