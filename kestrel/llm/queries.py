@@ -77,9 +77,11 @@ def leaked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("spans", lambda s: s["kind"].isin(kinds))
-    return found.select("doc_id", *counts, _sha256(written(base)).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(number, kinds), _sha256(written(base)).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
