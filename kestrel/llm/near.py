@@ -78,15 +78,19 @@ def signatures(docs: DataFrame, size: int, seed: int = 29) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Every document's shingles: id and shingles."""
+    """Every document's shingles: id and shingles, cut to 32 bits to move half as much.
+
+    Two sets of a thousand shingles then seem to share one too many once in 4,000
+    times, which matters only if they are one shingle short of a link.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             shingles, first = shingle_sets(chunk.column("text"), size)
-            sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.view(np.int64)))
+            sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.astype(np.uint32).view(np.int32)))
             yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), sets], names=["id", "shingles"])
 
-    return docs.mapInArrow(build, "id long, shingles array<long>")
+    return docs.mapInArrow(build, "id long, shingles array<int>")
 
 
 def _alike(common: Column, size_a: Column, size_b: Column, percent: int) -> Column:
@@ -126,27 +130,38 @@ def _shared(members: DataFrame) -> DataFrame:
     return saved(members.join(nodes, "node").select("node", "id", "pivot"))
 
 
-def _crossing(members: DataFrame, key: str) -> DataFrame:
+def _crossing(members: DataFrame, key: str, room: Column | None = None) -> DataFrame:
     """Pairs of members with an equal key in different components, each once.
 
+    `room` may rule out pairs by the columns n and left of one member and n_other
+    and left_other of the other.
+
     Per key, members of the most frequent component meet only the others, so a
     large group that is connected already costs one comparison a member.
     """
     groups = members.groupBy(key, "component").agg(F.count("*").alias("n"))
     keys = groups.groupBy(key).agg(F.max_by("component", F.struct("n", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
     open_members = members.join(keys, key)
-    others = open_members.where("component != most").select(key, F.col("id").alias("other"), F.col("component").alias("apart"))
+    extra = [] if room is None else [F.col("n").alias("n_other"), F.col("left").alias("left_other")]
+    others = open_members.where("component != most").select(key, F.col("id").alias("other"), F.col("component").alias("apart"), *extra)
     pairs = open_members.join(others, key).where("component != apart")
+    if room is not None:
+        pairs = pairs.where(room)
     return pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
 
 
 def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest shingles of each member, as many as two similar sets can't both be without."""
+    """The rarest shingles of each member, as many as two similar sets can't both be without.
+
+    `left` is how many shingles of the member are as common as this one or more.
+    """
     shingles = members.join(sets.select("id", "n", "shingles"), "id").select("id", "component", "n", F.explode("shingles").alias("shingle"))
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("documents"))
     rank = F.row_number().over(Window.partitionBy("id").orderBy("documents", "shingle"))
     needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    return shingles.join(counts, "shingle").withColumn("rank", rank).where(F.col("rank") <= needed).where("documents > 1").select("id", "component", "shingle")
+    return shingles.join(counts, "shingle").withColumn("rank", rank).where(F.col("rank") <= needed).where("documents > 1").select(
+        "id", "component", "shingle", "n", (F.col("n") - F.col("rank") + 1).alias("left")
+    )
 
 
 def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, trees: int, node_pairs: int, max_depth: int) -> DataFrame:
@@ -183,7 +198,9 @@ def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, tre
         pairs = _crossing(few, "node")
         if depth == max_depth:
             rare = saved(_rare_shingles(many.select("id", "component").distinct(), known, percent))
-            pairs = pairs.unionAll(_crossing(rare, "shingle")).distinct()
+            # Two sets have at most `left` shingles in common from the first shared one on.
+            room = _alike(F.least("left", "left_other"), F.col("n"), F.col("n_other"), percent)
+            pairs = pairs.unionAll(_crossing(rare, "shingle", room)).distinct()
         links = saved(links.unionAll(confirmed(pairs, known, percent)))
         if depth == max_depth or many.isEmpty():
             break
@@ -194,7 +211,7 @@ def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, tre
 
 
 def find_near_copies(
-    docs: DataFrame, shingle: int = 5, percent: int = 75, trees: int = 12, node_pairs: int = 500, max_depth: int = 2
+    docs: DataFrame, shingle: int = 5, percent: int = 75, trees: int = 8, node_pairs: int = 500, max_depth: int = 2
 ) -> DataFrame:
     """Group documents linked by a Jaccard similarity of `percent` or more of their shingle sets.
 
@@ -208,7 +225,8 @@ def find_near_copies(
 
     Equal sets are one member of the search, however many documents have them. A
     pair at a similarity of exactly 0.75 is in one node at the root of a tree three
-    times out of four, so twelve trees miss it once in 10 million times.
+    times out of four, so eight trees miss it once in 65,000 times, and a pair at
+    0.9 once in 100 million times.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = saved(signatures(rows, shingle))
