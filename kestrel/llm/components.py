@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from kestrel.llm.tables import saved
 
 
+#: Links that one task handles; a small graph then takes few tasks and shuffle files.
+TASK_LINKS = 250_000
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
 
@@ -26,6 +30,7 @@ def connect(links: DataFrame) -> DataFrame:
         if not count or state == (count, total):
             break
         state = (count, total)
+        links = links.coalesce(1 + count // TASK_LINKS)
         around = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = around.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         larger = _distinct_links(around.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))

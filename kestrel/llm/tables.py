@@ -10,7 +10,7 @@ from kestrel.session import checkpoint_root
 #: One word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Members of one bucket of `running_starts`.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 
 
 def saved(frame: DataFrame) -> DataFrame:
