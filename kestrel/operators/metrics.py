@@ -90,12 +90,15 @@ def multiclass_metrics(df: DataFrame, prediction: str = "prediction", label: str
 
 
 def regression_metrics(df: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
-    """MSE, RMSE, MAE, R² and explained variance ``mean((ŷ − mean(y))²)`` in one pass of sums."""
+    """MSE, RMSE, MAE, R² and explained variance ``mean((ŷ − mean(y))²)`` in one pass of sums.
+
+    R² is null if all labels are equal.
+    """
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
     sums = df.agg(
         F.count("*").alias("n"),
         F.sum(y).alias("sy"),
-        F.sum(y * y).alias("syy"),
+        F.var_pop(y).alias("var"),
         F.sum(p).alias("sp"),
         F.sum(p * p).alias("spp"),
         F.sum((y - p) * (y - p)).alias("sse"),
@@ -103,13 +106,13 @@ def regression_metrics(df: DataFrame, prediction: str = "prediction", label: str
     )
     n = F.col("n").cast("double")
     m = F.col("sy") / n
-    sst = F.col("syy") - n * m * m
+    sst = n * F.col("var")
     mse = F.col("sse") / n
     return sums.select(
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
         (F.col("sae") / n).alias("mae"),
-        (F.lit(1.0) - F.col("sse") / sst).alias("r2"),
+        (F.lit(1.0) - F.try_divide("sse", sst)).alias("r2"),
         (F.col("spp") / n - F.lit(2.0) * m * F.col("sp") / n + m * m).alias("explained_variance"),
     )
 

@@ -28,8 +28,11 @@ FANOUT = 4096
 
 
 def uniform(seed: int, *cols: Column) -> Column:
-    """A uniform number in ``[0, 1)`` determined by the seed and the given values."""
-    return F.pmod(F.xxhash64(F.lit(int(seed)), *cols), F.lit(TWO_53)) / F.lit(float(TWO_53))
+    """A uniform number in ``[0, 1)`` determined by the seed and the given values.
+
+    The hash skips nulls, so it also gets a flag for each column.
+    """
+    return F.pmod(F.xxhash64(F.lit(int(seed)), *cols, *(c.isNull() for c in cols)), F.lit(TWO_53)) / F.lit(float(TWO_53))
 
 
 def content_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[Column]:

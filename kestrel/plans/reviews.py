@@ -76,27 +76,23 @@ def review_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Word2Vec merges one vocabulary-sized model per partition on the driver after
-# every pass, so more partitions cost driver memory and lower vector quality;
-# the training data is still read in parallel.
-WORD2VEC_MAX_PARTITIONS = 32
+# every pass, and the vectors depend on the number of partitions. It is therefore
+# a parameter with a fixed default, not the number of cores.
+WORD2VEC_PARTITIONS = 8
 
 
-def _word2vec_partitions(spark: SparkSession) -> int:
-    return max(1, min(spark.sparkContext.defaultParallelism, WORD2VEC_MAX_PARTITIONS))
-
-
-def review_doc_vectors(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
+def review_doc_vectors(spark: SparkSession, data_dir: str, size: int = 3, partitions: int = WORD2VEC_PARTITIONS) -> DataFrame:
     """Mean learned word vector of each review (every token in the vocabulary)."""
     from pyspark.ml.feature import Word2Vec
 
     tokens = review_tokens(spark, data_dir)
     model = Word2Vec(vectorSize=size, minCount=0, inputCol="tokens", outputCol="vec", seed=SEED,
-                     numPartitions=_word2vec_partitions(spark)).fit(tokens)
+                     numPartitions=partitions).fit(tokens)
     return model.transform(tokens).select("review_id", to_array("vec").alias("vector"))
 
 
 def review_word_synonyms(
-    spark: SparkSession, data_dir: str, word: str = "good", k: int = 40
+    spark: SparkSession, data_dir: str, word: str = "good", k: int = 40, partitions: int = WORD2VEC_PARTITIONS
 ) -> DataFrame:
     """The ``k`` vocabulary words closest in cosine similarity to ``word``."""
     from pyspark.ml.feature import Word2Vec
@@ -104,7 +100,7 @@ def review_word_synonyms(
 
     tokens = review_tokens(spark, data_dir)
     model = Word2Vec(vectorSize=100, minCount=5, inputCol="tokens", outputCol="vec", seed=SEED,
-                     numPartitions=_word2vec_partitions(spark)).fit(tokens)
+                     numPartitions=partitions).fit(tokens)
     vocabulary = model.getVectors()
     if vocabulary.where(F.col("word") == word).isEmpty():
         schema = "rank int, word string, similarity double"

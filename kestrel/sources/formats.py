@@ -23,7 +23,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 # A decimal number without capturing groups, for use inside larger patterns.
 _NUM = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 # A whole well-formed LIBSVM line after trimming: a label, then index:value pairs.
-_LIBSVM_LINE = rf"^{_NUM}(?:\s+[0-9]+:{_NUM})*$"
+# The repetition is possessive, so lines of any length match without recursion.
+_LIBSVM_LINE = rf"^{_NUM}(?:\s+[0-9]+:{_NUM})*+$"
 
 
 def libsvm_fields(line: str | Column = "line") -> list[Column]:

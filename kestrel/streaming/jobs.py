@@ -253,12 +253,10 @@ def key_mod_counts(lines: DataFrame, output: str, checkpoint: str, modulus: int
 
     def count(batch: DataFrame, _: int) -> DataFrame:
         first = F.substring_index(F.col("line"), "\t", 1)
-        if modulus == 10:
-            # Exact for integers of any length: the last digit, mirrored for negatives.
-            digit = F.substring(first, -1, 1).cast("int")
-            key = F.when(first.startswith("-") & (digit != 0), 10 - digit).otherwise(digit)
-        else:
-            key = F.pmod(first.try_cast("decimal(38,0)"), F.lit(modulus)).cast("int")
+        # Digit by digit, so integers of any length keep their key.
+        digits = F.split(F.regexp_replace(first, "[^0-9]", ""), "")
+        rest = F.aggregate(digits, F.lit(0).cast("long"), lambda r, d: (r * 10 + F.coalesce(d.try_cast("long"), F.lit(0))) % modulus)
+        key = F.pmod(F.when(first.startswith("-"), -rest).otherwise(rest), F.lit(modulus)).cast("int")
         keyed = batch.where(is_decimal_integer(first)).select("src_file", key.alias("key"))
         return keyed.where(F.col("key").isNotNull()).groupBy("src_file", "key").agg(F.count("*").alias("n"))
 
@@ -342,4 +340,4 @@ def daily_traffic_stream(
 
 
 def read_daily_traffic(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("day", "pv", "uv")
+    return spark.read.schema("day string, pv long, uv long").parquet(output)

@@ -53,15 +53,13 @@ def stream_files(
 
 
 def stream_queue(
-    spark: SparkSession, frames: list[DataFrame], directory: str, tag: str = "frame"
+    spark: SparkSession, frames: list[DataFrame], directory: str, tag: str = "frame", files: int = 1
 ) -> DataFrame:
     """Replay a list of tables as a stream, in list order, each row tagged with its table's position.
 
-    The tables are written in parallel as Parquet under ``directory`` (one
-    folder per table, modification times in list order), so no table passes
-    through a single task. The stream takes one table's files per trigger
-    when the tables have equal file counts; per-table results should group by
-    ``tag``, which keeps them right whatever the batch boundaries.
+    Each table is written as ``files`` Parquet files under ``directory`` (one
+    folder per table, modification times in list order), and every trigger takes
+    that many files: one table. A table needs at least as many rows as files.
     """
     import os
 
@@ -71,7 +69,7 @@ def stream_queue(
 
     for i, frame in enumerate(frames):
         target = join_path(directory, f"{tag}={i:06d}")
-        frame.write.mode("overwrite").parquet(target)
+        frame.repartition(files).write.mode("overwrite").parquet(target)
         where = local_path(target)
         if where is not None:
             for name in os.listdir(where):
@@ -81,6 +79,7 @@ def stream_queue(
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
+        .option("maxFilesPerTrigger", files)
         .parquet(directory)
     )
     position = F.regexp_extract(F.col("_metadata.file_path"), rf"/{tag}=([0-9]+)/", 1).cast("int")
