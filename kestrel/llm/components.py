@@ -5,11 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import saved
-
-
-#: Links that one task handles; a small graph then takes few tasks and shuffle files.
-TASK_LINKS = 250_000
+from kestrel.llm.tables import TASK_ROWS, saved
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -22,7 +18,8 @@ def connect(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: link every larger neighbour of a
     vertex to the smallest vertex around it, then do the same for its smaller
     neighbours. What is left are stars around the smallest vertices. A vertex
-    linked with itself only is not returned.
+    linked with itself only is not returned. Each step runs in as many tasks as the
+    links need, so a small graph writes few shuffle files.
     """
     links, state = saved(_distinct_links(links)), None
     while True:
@@ -30,12 +27,15 @@ def connect(links: DataFrame) -> DataFrame:
         if not count or state == (count, total):
             break
         state = (count, total)
-        links = links.coalesce(1 + count // TASK_LINKS)
-        around = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        tasks = 1 + count // TASK_ROWS
+        links = links.coalesce(tasks)
+        both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+        around = links.select(F.inline(both_ways))
         lowest = around.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        larger = _distinct_links(around.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        larger = around.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        larger = _distinct_links(larger.coalesce(tasks)).coalesce(tasks)
         least = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
-        links = saved(_distinct_links(smaller))
+        links = saved(_distinct_links(smaller.coalesce(tasks)).coalesce(tasks))
     stars = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return stars.unionAll(stars.select(F.col("component").alias("id"), "component").distinct())

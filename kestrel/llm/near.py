@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connect
-from kestrel.llm.tables import saved
+from kestrel.llm.tables import packed, saved
 from kestrel.llm.tokens import byte_table, mix, rolling_hashes, runs_within, text_chunks, word_hashes
 
 #: Minwise tokens of a document.
@@ -127,7 +127,7 @@ def _shared(members: DataFrame) -> DataFrame:
     """Members of nodes that hold two documents or more, with the node's pivot."""
     pivot = F.min(F.struct(F.xxhash64("node", "id").alias("draw"), "id"))["id"]
     nodes = members.groupBy("node").agg(F.count("*").alias("size"), pivot.alias("pivot")).where("size > 1")
-    return saved(members.join(nodes, "node").select("node", "id", "pivot"))
+    return packed(members.join(nodes, "node").select("node", "id", "pivot"))
 
 
 def _crossing(members: DataFrame, key: str, room: Column | None = None) -> DataFrame:
@@ -186,13 +186,13 @@ def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, tre
     for depth in range(max_depth + 1):
         star = members.where("id != pivot").select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct()
         found = confirmed(star, known, percent)
-        component = saved(connect(found if links is None else links.unionAll(found)))
+        component = packed(connect(found if links is None else links.unionAll(found)))
         links = component.select(F.col("id").alias("a"), F.col("component").alias("b"))
         placed = members.join(component, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
         groups = placed.groupBy("node", "component").agg(F.count("*").alias("n"))
         crossing = (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2
         open_nodes = groups.groupBy("node").agg(crossing.alias("crossing")).where("crossing > 0")
-        mixed = saved(placed.join(open_nodes, "node"))
+        mixed = packed(placed.join(open_nodes, "node"))
         few = mixed.where(F.col("crossing") <= node_pairs).select("node", "id", "component")
         many = mixed.where(F.col("crossing") > node_pairs).select("node", "id", "component")
         pairs = _crossing(few, "node")
@@ -201,7 +201,7 @@ def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, tre
             # Two sets have at most `left` shingles in common from the first shared one on.
             room = _alike(F.least("left", "left_other"), F.col("n"), F.col("n_other"), percent)
             pairs = pairs.unionAll(_crossing(rare, "shingle", room)).distinct()
-        links = saved(links.unionAll(confirmed(pairs, known, percent)))
+        links = packed(links.unionAll(confirmed(pairs, known, percent)))
         if depth == max_depth or many.isEmpty():
             break
         picks = [F.pmod(F.xxhash64("node", F.lit(i)), F.lit(SIGNATURE)).cast("int") for i in range(2)]
@@ -238,7 +238,7 @@ def find_near_copies(
         .select(*identity, F.col("first.doc_id").alias("id"), "first.tokens")
     )
     links = similar_links(rows, sets.select("id", F.col("n_shingles").alias("n"), "tokens"), shingle, percent, trees, node_pairs, max_depth)
-    component = saved(connect(links))
+    component = packed(connect(links))
     placed = sets.join(component, "id", "left").select(*identity, F.coalesce("component", "id").alias("component_id"))
     nearest = F.coalesce("component_id", "doc_id")
     return signed.join(placed, identity, "left").select(

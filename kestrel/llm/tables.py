@@ -9,6 +9,8 @@ from kestrel.session import checkpoint_root
 
 #: One word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Rows of a few numbers each that one task handles, see `packed`.
+TASK_ROWS = 100_000
 #: Members of one bucket of `running_starts`.
 BUCKET_ROWS = 2_000
 
@@ -19,6 +21,16 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def packed(frame: DataFrame) -> DataFrame:
+    """`saved` rows of a few numbers each, in as many tasks as their count needs.
+
+    Steps on a small table then take no shuffle, or one with few files, however
+    many shuffle partitions the session has for its large tables.
+    """
+    rows = saved(frame)
+    return rows.coalesce(1 + rows.count() // TASK_ROWS)
+
+
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
