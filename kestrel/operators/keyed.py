@@ -39,9 +39,18 @@ def latest_versions(
     return newest.select(*key, F.col(f"_m.{version}").alias(version), F.col(f"_m.{value}").alias(value))
 
 
-def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
-    """Apply puts to a cell table: the newest version wins per cell."""
-    return latest_versions(cells.unionByName(puts.select(*cells.columns)))
+def put_cells(cells: DataFrame, puts: DataFrame, order: str | None = None) -> DataFrame:
+    """Apply puts to a cell table: the newest version wins per cell.
+
+    ``order`` names a column of ``puts`` that settles equal versions: a put then
+    beats a stored cell, and the put with the greatest order beats other puts.
+    """
+    if order is None:
+        return latest_versions(cells.unionByName(puts.select(*cells.columns)))
+    stored = cells.withColumn(order, F.lit(None).cast(puts.schema[order].dataType))
+    both = stored.unionByName(puts.select(*stored.columns))
+    newest = both.groupBy(*CELL_KEY).agg(F.max(F.struct("version", order, "value")).alias("_m"))
+    return newest.select(*CELL_KEY, "_m.version", "_m.value")
 
 
 def explode_cells(packed: DataFrame, payload: str = "payload") -> DataFrame:

@@ -118,14 +118,13 @@ def daily_unique_visitors(log: DataFrame) -> DataFrame:
 
 
 def traffic_metrics(log: DataFrame) -> DataFrame:
-    """Long form ``(day, metric, value)``: the bag union of PV rows and UV rows."""
+    """Long form ``(day, metric, value)``: the PV rows and the UV rows, from one pass over the log."""
     per_visitor = _visitor_day_counts(log)
     daily = per_visitor.groupBy("day").agg(
         F.sum("pv").cast("bigint").alias("pv"), F.count("*").alias("uv")
     )
-    pv = daily.where(F.col("pv") > 0).select("day", F.lit("pv").alias("metric"), F.col("pv").alias("value"))
-    uv = daily.select("day", F.lit("uv").alias("metric"), F.col("uv").alias("value"))
-    return pv.unionByName(uv)
+    metrics = [F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in ("pv", "uv")]
+    return daily.select("day", F.inline(F.array(*metrics))).where("value > 0")
 
 
 def top_pages(log: DataFrame, k: int = 10) -> DataFrame:

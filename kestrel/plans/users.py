@@ -64,6 +64,45 @@ def run_latest_cells(spark: SparkSession, cells_path: str, output_path: str, buc
     ).parquet(output_path)
 
 
+def name_puts(updates: DataFrame) -> DataFrame:
+    """The cells that name updates put, one per name that is not null, with their ``update_id``.
+
+    Versions are whole milliseconds since 1970 of the stored wall-clock time.
+    """
+    digits = F.ltrim(F.col("user_id").cast("string"), F.lit("-"))
+    padded = F.when(F.length(digits) < 14, F.lpad(digits, 14, "0")).otherwise(digits)
+    since = F.col("updated_at").cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    names = [F.struct(F.lit(name).alias("qualifier"), F.col(name).alias("value")) for name in USER_FIELDS]
+    return updates.select(
+        F.concat(F.lit("user:"), F.when(F.col("user_id") < 0, "-").otherwise(""), padded).alias("row_key"),
+        F.lit("info").alias("family"),
+        F.floor(since.cast("interval second").cast("decimal(18,6)") * 1000).cast("bigint").alias("version"),
+        "update_id",
+        F.inline(F.array(*names)),
+    ).where(F.col("value").isNotNull())
+
+
+def cell_puts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest cells after the users' name changes are put into the cell store."""
+    puts = name_puts(read_table(spark, data_dir, "user_updates"))
+    return keyed.put_cells(read_table(spark, data_dir, "cells"), puts, "update_id")
+
+
+def run_cell_puts(spark: SparkSession, cells_path: str, updates_path: str, output_path: str) -> None:
+    """Job entry point: put name changes into a cell table and write its newest cells.
+
+    Putting the same changes into the result again alters nothing.
+    """
+    puts = name_puts(spark.read.parquet(updates_path))
+    keyed.put_cells(spark.read.parquet(cells_path), puts, "update_id").write.parquet(output_path)
+
+
+def distinct_favorite_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number that is on some user's list of favourites, once."""
+    numbers = relational.distinct_values(site_users(spark, data_dir), ["favorite_numbers"])
+    return numbers.select(F.col("favorite_numbers").alias("number")).where("number IS NOT NULL")
+
+
 def user_cells_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per user row key from the newest cells."""
     newest = keyed.latest_versions(read_table(spark, data_dir, "cells"))

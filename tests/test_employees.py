@@ -22,6 +22,7 @@ JOBS = {
     "job_one_hot": jobs.job_one_hot,
     "employee_feature_vector": jobs.employee_feature_vector,
     "employee_r_formula": jobs.employee_r_formula,
+    "employee_squared_function": jobs.employee_squared_function,
     "transitive_closure": jobs.transitive_closure,
 }
 
@@ -31,7 +32,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), reference_sql(name), sf001)
 
 
-@pytest.mark.parametrize("name", ["department_salary_summary", "employee_r_formula", "transitive_closure"])
+@pytest.mark.parametrize("name", ["department_salary_summary", "employee_squared_function", "employee_r_formula", "transitive_closure"])
 def test_odd_rows_match_reference_sql(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
 

@@ -16,6 +16,8 @@ JOBS = {
     "latest_cells": jobs.latest_cells,
     "user_cells_flatten": jobs.user_cells_flatten,
     "sort_numbers": jobs.sort_numbers,
+    "cell_puts": jobs.cell_puts,
+    "distinct_favorite_numbers": jobs.distinct_favorite_numbers,
 }
 
 
@@ -77,3 +79,11 @@ def test_catalog_table_reader(spark, sf0001):
 
     tables.register_tables(spark, sf0001, "site_users")
     assert files.read_catalog_table(spark, "site_users").count() == tables.read_table(spark, sf0001, "site_users").count()
+
+
+def test_putting_the_same_names_again_alters_nothing(spark, sf001, tmp_path):
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    jobs.run_cell_puts(spark, f"{sf001}/cells.parquet", f"{sf001}/user_updates.parquet", once)
+    jobs.run_cell_puts(spark, once, f"{sf001}/user_updates.parquet", twice)
+    first, second = spark.read.parquet(once), spark.read.parquet(twice)
+    assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
