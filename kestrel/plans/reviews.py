@@ -124,8 +124,12 @@ def labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews(spark, data_dir).where(F.col("label").isNotNull() & F.col("text").isNotNull())
 
 
-def review_naive_bayes(spark: SparkSession, data_dir: str, buckets: int = 1000) -> DataFrame:
-    """Multinomial naive Bayes on hashed word-token counts, judged on a 40% hold-out."""
+def review_naive_bayes(spark: SparkSession, data_dir: str, buckets: int = 1000, model_path: str | None = None) -> DataFrame:
+    """Multinomial naive Bayes on hashed word-token counts, judged on a 40% hold-out.
+
+    The model is saved to ``model_path``, which must not exist yet; without one
+    it goes to a fresh folder under the checkpoint folder.
+    """
     from pyspark.ml.classification import NaiveBayes
 
     rows = labelled_reviews(spark, data_dir).select("review_id", "text", F.col("label").cast("double"))
@@ -137,7 +141,7 @@ def review_naive_bayes(spark: SparkSession, data_dir: str, buckets: int = 1000)
 
     train, test = featurize(train_rows), featurize(test_rows)
     model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(train)
-    model.write().overwrite().save(scratch_path(spark, "review-naive-bayes"))
+    model.save(model_path or scratch_path(spark, "review-naive-bayes"))
     report = models.accuracy_report(model.transform(test))
     train_rows = train.count()
     return spark.createDataFrame(

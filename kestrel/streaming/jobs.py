@@ -12,7 +12,6 @@ batches) lives in Spark's state store under the query checkpoint.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.functions.text import has_text, is_decimal_integer
 from kestrel.operators import weblog
-from kestrel.session import join_path, local_path
+from kestrel.session import join_path
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -122,18 +121,22 @@ def per_file_url_counts(lines: DataFrame, output: str, checkpoint: str, **trigge
     return per_batch(lines, lambda b, _: file_url_counts(b), output, checkpoint, **trigger)
 
 
+def _has_entries(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder``, on any storage that Spark reaches, exists and is not empty."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(path) and len(fs.listStatus(path)) > 0
+
+
 def recoverable_url_counts(lines: DataFrame, output: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Per-file url counts appended with their batch id; resumes from ``checkpoint``.
 
     Starting over an existing output without its checkpoint would number
     batches from 0 again and mix two runs, so it is refused.
     """
-    out_local, ck_local = local_path(output), local_path(checkpoint)
-    if out_local is not None and ck_local is not None:
-        has_output = os.path.isdir(out_local) and any(os.scandir(out_local))
-        has_checkpoint = os.path.isdir(os.path.join(ck_local, "offsets"))
-        if has_output and not has_checkpoint:
-            raise FileExistsError(f"{output} holds results but {checkpoint} has no progress; refusing to start over")
+    spark = lines.sparkSession
+    if _has_entries(spark, output) and not _has_entries(spark, join_path(checkpoint, "offsets")):
+        raise FileExistsError(f"{output} holds results but {checkpoint} has no progress; refusing to start over")
     return per_batch(lines, lambda b, _: file_url_counts(b), output, checkpoint, **trigger)
 
 

@@ -47,6 +47,10 @@ def test_daily_traffic_scans_once_and_prunes(spark, sf0001):
     assert "ReadSchema: struct<line:string>" in plan
 
 
+def test_daily_metrics_scan_the_log_once(spark, sf0001):
+    assert _plan(weblog.daily_traffic_metrics(spark, sf0001)).count("FileScan parquet") == 1
+
+
 def test_projection_reads_only_needed_columns(spark, sf0001):
     plan = _plan(users.user_profile_scan(spark, sf0001))
     assert "ReadSchema: struct<user_id:bigint,fname:string,favorite_color:string,favorite_numbers:array<int>>" in plan

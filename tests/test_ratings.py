@@ -38,6 +38,15 @@ def test_als_beats_product_means(spark, sf001):
     assert row.als < row.base
 
 
+def test_saved_als_model_can_be_loaded_again(spark, sf0001, tmp_path):
+    from pyspark.ml.recommendation import ALSModel
+
+    path = str(tmp_path / "model")
+    users = jobs.als_ratings(spark, sf0001, path).select("user_id").distinct().count()
+    model = ALSModel.load(path)
+    assert model.rank == 10 and model.userFactors.count() == users
+
+
 def test_latest_rating_ties(spark):
     import datetime
 
