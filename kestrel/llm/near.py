@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connect
-from kestrel.llm.tables import packed, saved
+from kestrel.llm.tables import packed, saved, task_count
 from kestrel.llm.tokens import byte_table, mix, rolling_hashes, runs_within, text_chunks, word_hashes
 
 #: Minwise tokens of a document.
@@ -107,13 +107,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
     likely = (
         pairs.join(side("a", "n", "tokens"), "a")
-        .join(side("b", "n", "tokens"), "b")
+        .join(side("b", "n", "tokens", "shingles"), "b")
         .where(_alike(smaller, smaller, larger, percent))
         .where(agreement >= MIN_AGREEMENT)
-        .select("a", "b")
+        .select("a", "b", "n_b", "shingles_b")
     )
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    full = likely.join(side("a", "n", "shingles"), "a").join(side("b", "n", "shingles"), "b")
+    full = likely.join(side("a", "n", "shingles"), "a")
     return full.where(_alike(common, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
 
@@ -184,15 +184,16 @@ def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, tre
     known = known.repartition(parts, "id").persist(StorageLevel.DISK_ONLY)
     links = None
     for depth in range(max_depth + 1):
+        tasks = task_count(members)
         star = members.where("id != pivot").select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct()
-        found = confirmed(star, known, percent)
+        found = confirmed(star.coalesce(tasks), known, percent)
         component = packed(connect(found if links is None else links.unionAll(found)))
         links = component.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        placed = members.join(component, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
-        groups = placed.groupBy("node", "component").agg(F.count("*").alias("n"))
+        placed = members.join(component, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component")).coalesce(tasks)
+        groups = placed.groupBy("node", "component").agg(F.count("*").alias("n")).coalesce(tasks)
         crossing = (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2
-        open_nodes = groups.groupBy("node").agg(crossing.alias("crossing")).where("crossing > 0")
-        mixed = packed(placed.join(open_nodes, "node"))
+        open_nodes = groups.groupBy("node").agg(crossing.alias("crossing")).where("crossing > 0").coalesce(tasks)
+        mixed = packed(placed.join(open_nodes, "node").coalesce(tasks))
         few = mixed.where(F.col("crossing") <= node_pairs).select("node", "id", "component")
         many = mixed.where(F.col("crossing") > node_pairs).select("node", "id", "component")
         pairs = _crossing(few, "node")

@@ -28,7 +28,12 @@ def packed(frame: DataFrame) -> DataFrame:
     many shuffle partitions the session has for its large tables.
     """
     rows = saved(frame)
-    return rows.coalesce(1 + rows.count() // TASK_ROWS)
+    return rows.coalesce(task_count(rows))
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks rows of a few numbers each need. `rows` is counted, so it should be saved."""
+    return 1 + rows.count() // TASK_ROWS
 
 
 def text_or_empty() -> Column:
