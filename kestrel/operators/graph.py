@@ -40,15 +40,15 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
     that received something is ``(1 - damping) + damping * received``. Pages
     receiving nothing drop out; rank held by pages without out-links is lost.
 
-    The link table is hash-partitioned by source once and persisted, so each
-    round's join reuses that partitioning and only the (much smaller) rank
-    table and the contributions shuffle. The contribution sum is a partial
+    The link table is joined with the out-degrees once and persisted. How it is
+    partitioned is left to adaptive execution, which splits the links of a page
+    that has very many. The contribution sum is a partial
     aggregate, so hub pages with many in-links are combined per task first.
     """
     checkpoint_root(edges.sparkSession)
     links = edges.select("src", "dst").distinct()
     out_degree = links.groupBy("src").agg(F.count("*").alias("deg"))
-    adjacency = links.join(out_degree, "src").repartition("src").persist()
+    adjacency = links.join(out_degree, "src").persist()
     ranks = out_degree.select(F.col("src").alias("page"), F.lit(1.0).alias("rank"))
     try:
         for _ in range(iterations):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.vectors import dot, squared_distance
+from kestrel.functions.vectors import dot, scale, squared_distance, to_array, to_vector
 
 
 def _literal_matrix(rows: list[list[float]]):
@@ -40,7 +40,8 @@ def kmeans_lloyd(
     first round whose summed squared centre movement is at most ``tol``, or
     after ``max_iter`` rounds. Returns centres, point counts and rounds run.
     """
-    dim = len(initial[0]) if initial else 0
+    from pyspark.ml.stat import Summarizer
+
     centres = [list(map(float, c)) for c in initial]
     cached = points.select(col).persist()
     counts = [0] * len(centres)
@@ -49,14 +50,14 @@ def kmeans_lloyd(
         for rounds in range(1, max_iter + 1):
             assigned = cached.select(nearest_centre(col, centres).alias("cluster"), col)
             sums = assigned.groupBy("cluster").agg(
-                F.count("*").alias("n"), *[F.sum(F.col(col)[d]).alias(f"s{d}") for d in range(dim)]
+                F.count("*").alias("n"), to_array(Summarizer.mean(to_vector(col))).alias("mean")
             ).collect()
             new = [list(c) for c in centres]
             counts = [0] * len(centres)
             for r in sums:
                 i = int(r["cluster"])
                 counts[i] = int(r["n"])
-                new[i] = [r[f"s{d}"] / r["n"] for d in range(dim)]
+                new[i] = list(r["mean"])
             shift = sum(sum((a - b) ** 2 for a, b in zip(o, n)) for o, n in zip(centres, new))
             centres = new
             if shift <= tol:
@@ -79,8 +80,10 @@ def logistic_gradient_descent(
     """Full-batch gradient descent for logistic loss with labels ±1, no intercept.
 
     ``w -= step * Σ (σ(y·w·x) − 1)·y·x`` -- a sum over rows, not a mean. One
-    aggregate of ``dim`` sums per round.
+    vector aggregate per round.
     """
+    from pyspark.ml.stat import Summarizer
+
     w = list(initial) if initial is not None else [0.0] * dim
     cached = points.select(x, y).persist()
     try:
@@ -88,8 +91,10 @@ def logistic_gradient_descent(
             wl = F.array(*[F.lit(float(v)) for v in w])
             margin = F.col(y) * dot(F.col(x), wl)
             coef = (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.lit(1.0)) * F.col(y)
-            grad = cached.agg(*[F.sum(coef * F.col(x)[d]).alias(f"g{d}") for d in range(dim)]).first()
-            w = [w[d] - step * (grad[f"g{d}"] or 0.0) for d in range(dim)]
+            total = Summarizer.metrics("sum").summary(to_vector(scale(x, coef)))["sum"]
+            # Grouped by a constant, an empty table has no row to sum.
+            for row in cached.groupBy(F.lit("all")).agg(to_array(total).alias("gradient")).collect():
+                w = [v - step * g for v, g in zip(w, row["gradient"], strict=True)]
         return w
     finally:
         cached.unpersist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,14 +183,23 @@ def session_survival_regression(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def session_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.2) -> DataFrame:
-    """Sets of urls visited together in at least ``min_support`` of the session baskets."""
+    """Sets of urls visited together in at least ``min_support`` of the session baskets.
+
+    Baskets hold only urls that are frequent by themselves, since no other url is in
+    a frequent set. That bounds the basket of a robot session by the few urls that
+    can be frequent. Sessions without any of them stay as empty baskets and count.
+    """
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = (
+    visits = (
         page_views(spark, data_dir)
         .where(F.col("session_id").isNotNull() & has_text_or_false("url"))
-        .groupBy("session_id")
-        .agg(F.collect_set("url").alias("items"))
+        .select("session_id", "url")
+        .distinct()
     )
+    sessions = visits.select("session_id").distinct().count()
+    frequent = visits.groupBy("url").count().where(F.col("count") >= math.ceil(min_support * sessions))
+    items = F.collect_set(F.when(F.col("count").isNotNull(), F.col("url")))
+    baskets = visits.join(frequent, "url", "left").groupBy("session_id").agg(items.alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support).fit(baskets)
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("count"))

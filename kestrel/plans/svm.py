@@ -527,9 +527,9 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         results.append((name, int(counts["n"]), int(counts["bad"])))
 
     dense, _ = dense_rows(spark, data_dir)
-    train, test = _split(dense, 0.7, SPLIT_SEED)
-    test_vec = _vec(test, F.col("label")).persist()
-    train_vec = _vec(train, F.col("label")).persist()
+    # All models read the same split, so lines are parsed and drawn once.
+    train, test = (part.persist() for part in _split(dense, 0.7, SPLIT_SEED))
+    test_vec, train_vec = _vec(test, F.col("label")), _vec(train, F.col("label"))
 
     tree = tree_classifier_pipeline(kind="tree").fit(train_vec)
     compare("tree_classifier", tree, models.save_and_load(tree, scratch_path(spark, "tree")), test_vec)
@@ -550,9 +550,9 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     iso = IsotonicRegression(featuresCol="x").fit(iso_train)
     compare("isotonic_regression", iso, models.save_and_load(iso, scratch_path(spark, "isotonic")), iso_points)
 
-    als_model, pairs = rating_jobs.fit_als(spark, data_dir)
+    als_model, pairs, _, _ = rating_jobs.fit_als(rating_jobs.ratings(spark, data_dir))
     compare("als", als_model, models.save_and_load(als_model, scratch_path(spark, "als")), pairs)
 
-    test_vec.unpersist()
-    train_vec.unpersist()
+    test.unpersist()
+    train.unpersist()
     return spark.createDataFrame(results, "model string, rows bigint, mismatches bigint")

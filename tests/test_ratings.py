@@ -47,6 +47,19 @@ def test_saved_als_model_can_be_loaded_again(spark, sf0001, tmp_path):
     assert model.rank == 10 and model.userFactors.count() == users
 
 
+def test_als_takes_ids_above_the_int_range(spark, tmp_path):
+    import datetime
+
+    t, high = datetime.datetime(2026, 3, 1), 1 << 40
+    rows = [(high + u, high + p, float(1 + (u + p) % 5), t) for u in range(6) for p in range(6)] + [(None, 1, 3.0, t)]
+    df = spark.createDataFrame(rows, "user_id long, product_id long, rating double, rated_at timestamp_ntz")
+    path = str(tmp_path / "model")
+    scored = jobs.predict_ratings(df, path).collect()
+    assert {(r.user_id, r.product_id, r.rating) for r in scored} == {r[:3] for r in rows[:-1]}
+    numbers = {r.user_id: r.user for r in spark.read.parquet(f"{path}/user_numbers").collect()}
+    assert numbers == {high + u: u + 1 for u in range(6)}
+
+
 def test_latest_rating_ties(spark):
     import datetime
 

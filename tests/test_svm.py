@@ -162,3 +162,65 @@ def test_models_predict_the_same_after_reload(spark, sf0001):
     rows = jobs.model_save_reload(spark, sf0001).collect()
     assert {r.model for r in rows} >= {"tree_classifier", "forest_regressor", "boosted_regressor", "isotonic_regression", "als"}
     assert all(r.mismatches == 0 and r.rows > 0 for r in rows)
+
+
+def test_kmeans_reports_cost_and_counts_of_its_centres(spark, sf001):
+    x, _, _ = _points(spark, sf001)
+    rows = sorted(jobs.svm_kmeans(spark, sf001).collect(), key=lambda r: r.cluster)
+    distances = ((x[:, None, :] - np.array([r.center for r in rows])[None]) ** 2).sum(axis=2)
+    assert [r.points for r in rows] == np.bincount(distances.argmin(axis=1), minlength=len(rows)).tolist()
+    assert np.allclose([r.cost for r in rows], distances.min(axis=1).sum())
+    assert rows[0].cost < ((x - x.mean(axis=0)) ** 2).sum()
+
+
+def test_gaussian_mixture_is_a_distribution(spark, sf001):
+    x, _, dim = _points(spark, sf001)
+    rows = jobs.svm_gaussian_mixture(spark, sf001).collect()
+    assert math.isclose(sum(r.weight for r in rows), 1.0, abs_tol=1e-9)
+    assert sum(r.points for r in rows) == len(x)
+    assert np.allclose(sum(r.weight * np.array(r.mean) for r in rows), x.mean(axis=0), atol=1e-6)
+    for r in rows:
+        covariance = np.array(r.covariance).reshape(dim, dim)
+        assert np.allclose(covariance, covariance.T)
+        assert np.linalg.eigvalsh(covariance).min() > -1e-9
+
+
+def test_isotonic_fit_matches_pooled_neighbours(spark, sf001):
+    x, label, _ = _points(spark, sf001)
+    pools = []
+    for value in np.unique(x[:, 0]):
+        at = label[x[:, 0] == value]
+        pools.append([at.sum(), len(at), [value]])
+        while len(pools) > 1 and pools[-2][0] / pools[-2][1] >= pools[-1][0] / pools[-1][1]:
+            total, size, values = pools.pop()
+            pools[-1] = [pools[-1][0] + total, pools[-1][1] + size, pools[-1][2] + values]
+    expected = [(value, total / size) for total, size, values in pools for value in values]
+    got = sorted((r.x, r.fitted) for r in jobs.svm_isotonic_regression(spark, sf001).collect())
+    assert np.allclose(got, expected)
+
+
+def test_vector_index_recodes_small_dimensions_only(spark, sf001):
+    x, _, dim = _points(spark, sf001)
+    rows = jobs.svm_vector_index(spark, sf001).collect()
+    small = [d for d in range(dim) if len(np.unique(x[:, d])) <= 10]
+    indexed = np.array([r.indexed for r in rows])
+    assert sorted(rows[0].categorical) == small
+    for d in range(dim):
+        if d in small:
+            assert set(indexed[:, d]) == set(range(len(np.unique(x[:, d]))))
+        else:
+            assert np.allclose(np.sort(indexed[:, d]), np.sort(x[:, d]))
+
+
+@pytest.mark.parametrize("job", [jobs.svm_tree_classifier, jobs.svm_forest_classifier, jobs.svm_boosted_classifier])
+def test_tree_classifiers_beat_a_coin(spark, sf001, job):
+    _, label, _ = _points(spark, sf001)
+    row = job(spark, sf001).first()
+    assert row.train_rows + row.test_rows == len(label)
+    assert 0 <= row.test_error < 0.5
+
+
+def test_overrides_reach_the_fitted_model(spark, sf001):
+    row = jobs.logistic_param_report(spark, sf001).first()
+    assert row.max_iter == 20 and row.probability_col == "myProbability"
+    assert np.allclose(row.thresholds, [0.45, 0.55])
