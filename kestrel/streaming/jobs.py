@@ -266,6 +266,19 @@ def key_mod_counts(lines: DataFrame, output: str, checkpoint: str, modulus: int
     return per_batch(lines, count, output, checkpoint, **trigger)
 
 
+def table_key_counts(rows: DataFrame, table: str, key: str, output: str, checkpoint: str, modulus: int = 10, **trigger) -> StreamingQuery:
+    """Rows per (table, CRC-32 of the text ``key`` mod ``modulus``), counted anew in each batch.
+
+    Rows without a key are counted under a null key.
+    """
+
+    def count(batch: DataFrame, _: int) -> DataFrame:
+        hashed = (F.crc32(F.col(key).cast("binary")) % modulus).cast("int")
+        return batch.groupBy(table, hashed.alias("key")).agg(F.count("*").alias("n"))
+
+    return per_batch(rows, count, output, checkpoint, **trigger)
+
+
 DAY_BUCKETS = 64
 
 
