@@ -224,3 +224,18 @@ def test_overrides_reach_the_fitted_model(spark, sf001):
     row = jobs.logistic_param_report(spark, sf001).first()
     assert row.max_iter == 20 and row.probability_col == "myProbability"
     assert np.allclose(row.thresholds, [0.45, 0.55])
+
+
+@pytest.mark.parametrize("job", [jobs.svm_multinomial_regression, jobs.svm_mlp_classifier])
+def test_three_class_models_beat_the_majority(spark, sf001, job):
+    _, label, _ = _points(spark, sf001)
+    row = job(spark, sf001).first()
+    assert row.train_rows + row.test_rows == len(label)
+    assert row.test_accuracy >= row.majority_share + 0.1
+
+
+def test_linear_regression_is_no_worse_than_the_mean(spark, sf001):
+    _, label, _ = _points(spark, sf001)
+    row = jobs.svm_linear_regression(spark, sf001).first()
+    assert row.train_rows + row.test_rows == len(label)
+    assert row.test_rmse <= 1.01 * row.test_label_stddev
