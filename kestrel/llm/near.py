@@ -24,8 +24,8 @@ from kestrel.llm.tokens import byte_table, mix, rolling_hashes, runs_within, tex
 #: Minwise tokens of a document.
 SIGNATURE = 64
 #: Pairs that agree on fewer of them are not compared in full. A pair at a
-#: similarity of 0.75 agrees on 48 of 64 on average, and on fewer than 32 once in 200,000 times.
-MIN_AGREEMENT = 32
+#: similarity of 0.75 agrees on 48 of 64 on average, and on fewer than 28 once in 40 million times.
+MIN_AGREEMENT = 28
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,19 +78,15 @@ def signatures(docs: DataFrame, size: int, seed: int = 29) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Every document's shingles: id and shingles, cut to 32 bits to move half as much.
-
-    Two sets of a thousand shingles then seem to share one too many once in 4,000
-    times, which matters only if they are one shingle short of a link.
-    """
+    """Every document's shingles: id and shingles."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             shingles, first = shingle_sets(chunk.column("text"), size)
-            sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.astype(np.uint32).view(np.int32)))
+            sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.view(np.int64)))
             yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), sets], names=["id", "shingles"])
 
-    return docs.mapInArrow(build, "id long, shingles array<int>")
+    return docs.mapInArrow(build, "id long, shingles array<long>")
 
 
 def _alike(common: Column, size_a: Column, size_b: Column, percent: int) -> Column:
@@ -212,7 +208,7 @@ def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, tre
 
 
 def find_near_copies(
-    docs: DataFrame, shingle: int = 5, percent: int = 75, trees: int = 8, node_pairs: int = 500, max_depth: int = 2
+    docs: DataFrame, shingle: int = 5, percent: int = 75, trees: int = 12, node_pairs: int = 500, max_depth: int = 2
 ) -> DataFrame:
     """Group documents linked by a Jaccard similarity of `percent` or more of their shingle sets.
 
@@ -226,8 +222,9 @@ def find_near_copies(
 
     Equal sets are one member of the search, however many documents have them. A
     pair at a similarity of exactly 0.75 is in one node at the root of a tree three
-    times out of four, so eight trees miss it once in 65,000 times, and a pair at
-    0.9 once in 100 million times.
+    times out of four, so twelve trees miss it once in 17 million times. In nodes
+    with more than `node_pairs` open pairs it can also part while they branch, and
+    is then missed about once in a million times.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = saved(signatures(rows, shingle))

@@ -101,6 +101,19 @@ def test_near_copies_match_brute_force(docs, rows, empty):
     assert near.find_near_copies(empty).count() == 0
 
 
+def test_near_copies_with_few_equal_minwise_tokens_are_found(spark):
+    # Each pair has six of eight shingles in common. The first differs in its first
+    # eight minwise tokens, the second agrees on 31 of 64.
+    texts = [" ".join([*(f"{pair}.{i}" for i in range(10)), last]) for pair in (1743, 301136) for last in "xy"]
+    held = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near.find_near_copies(held).collect()} == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
+def test_full_sets_keep_shingles_apart(spark):
+    held = spark.createDataFrame([(1, " ".join(map(str, range(300_000))))], "doc_id long, text string")
+    assert near.full_sets(held, 1).select(F.size(F.array_distinct("shingles"))).first()[0] == 300_000
+
+
 def test_reordered_benchmark_items_are_found(spark, docs, empty):
     rng = random.Random(8)
     item = words(rng, 40, 10_000).split()
