@@ -51,8 +51,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: which words of which document fill each slot, in training order."""
-    return mixing.mix_sources(docs)[1].drop("row")
+    """The training mix: the texts that fill each slot, numbered in training order."""
+    return mixing.mix_texts(docs)
 
 
 STAGES = [

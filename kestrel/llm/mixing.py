@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import BUCKET_ROWS, WORD, running_starts, saved
+from kestrel.llm.tables import BUCKET_ROWS, WORD, numbered, running_starts, saved
+from kestrel.llm.tokens import byte_table, text_bytes, text_chunks, word_spans
 
 #: Fraction of the golden ratio: its multiples fill the unit interval most evenly.
 GOLDEN = (math.sqrt(5) - 1) / 2
@@ -66,13 +69,16 @@ def mix_sources(
     max_repeats: int = 2,
     block_words: int = 64,
     seed: int = 17,
+    row: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Plan a training mix; returns (documents, pieces).
 
     `documents` has one row per input row: row (a number of this run), doc_id,
     source, size (words), source_size and target (words the mix should take from
-    the source). `pieces` is the mix itself: slot (training order), row, doc_id,
-    first_word and n_words, the part of the document that the slot takes.
+    the source). `pieces` is the mix itself: slot (training order), position (words
+    of the slot before this piece), row, doc_id, first_word and n_words, the part of
+    the document that the slot takes. `row` names a column that numbers the rows
+    already. `mix_texts` gives the pieces with their texts.
 
     Each source's documents are put in an order shuffled by `seed` and cut into
     blocks of `block_words` words; its k-th slot takes its k-th block, starting
@@ -82,11 +88,9 @@ def mix_sources(
     one number per source is held by the driver.
     """
     spark = docs.sparkSession
-    sized = saved(
-        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).withColumn(
-            "row", F.monotonically_increasing_id()
-        )
-    )
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    number = F.monotonically_increasing_id() if row is None else F.col(row)
+    sized = saved(docs.select("doc_id", "source", size.alias("size"), number.alias("row")))
     totals = {r["source"]: (r["size"], r["rows"]) for r in sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()}
     targets = source_targets({s: size for s, (size, _) in totals.items()}, weights, share, max_repeats) if totals else {}
     names = sorted(targets, key=lambda s: (s is None, s or ""))
@@ -97,7 +101,8 @@ def mix_sources(
     known = sized.join(F.broadcast(catalogue), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     documents = known.select("row", "doc_id", "source", "size", "source_size", "target")
     if not sum(targets.values()):
-        return documents, documents.select(F.lit(0).cast("long").alias("slot"), "row", "doc_id", F.lit(0).cast("long").alias("first_word"), F.lit(0).cast("long").alias("n_words")).limit(0)
+        none = F.lit(0).cast("long")
+        return documents, documents.select(none.alias("slot"), none.alias("position"), "row", "doc_id", none.alias("first_word"), none.alias("n_words")).limit(0)
 
     draw = F.xxhash64("doc_id", "size", F.lit(seed))
     shuffled = known.where("size > 0").withColumn("draw", draw).withColumn("bucket", F.pmod(F.xxhash64("draw"), F.col("buckets")))
@@ -111,10 +116,48 @@ def mix_sources(
         .withColumn("rank", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))))
         .withColumn("from", F.greatest("start", F.col("rank") * block))
         .withColumn("to", F.least(F.col("start") + F.col("size"), (F.col("rank") + 1) * block))
-        .select("source_no", "rank", "row", "doc_id", (F.col("from") - F.col("start")).alias("first_word"), (F.col("to") - F.col("from")).alias("n_words"))
+        .withColumn("position", F.col("from") - F.col("rank") * block)
+        .select("source_no", "rank", "position", "row", "doc_id", (F.col("from") - F.col("start")).alias("first_word"), (F.col("to") - F.col("from")).alias("n_words"))
     )
     slots = schedule_slots(spark, math.ceil(sum(targets.values()) / block_words), [targets[s] for s in names])
-    return documents, slots.join(blocks, ["source_no", "rank"]).select("slot", "row", "doc_id", "first_word", "n_words")
+    return documents, slots.join(blocks, ["source_no", "rank"]).select("slot", "position", "row", "doc_id", "first_word", "n_words")
+
+
+def mix_texts(docs: DataFrame, **settings) -> DataFrame:
+    """The training mix with its texts: slot, position, doc_id, first_word, n_words and text.
+
+    The pieces of a slot, in order of position, are its block. Each keeps the white
+    space after its words, and a document's first piece also what comes before them,
+    so all pieces of a document make up its text. `settings` are those of `mix_sources`.
+    """
+    rows = numbered(docs.select("doc_id", "source", "text"))
+    numbers = ["slot", "position", "first_word", "n_words"]
+    cuts = mix_sources(rows, row="row", **settings)[1].groupBy("row").agg(F.collect_list(F.struct(*numbers)).alias("cuts"))
+    table = byte_table()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            texts, lists = chunk.column("text"), chunk.column("cuts")
+            data, offsets = text_bytes(texts)
+            _, starts, _, first = word_spans(texts, table)
+            owner = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            columns = dict(zip(numbers, lists.flatten().flatten()))
+            begin = first[owner] + columns["first_word"].to_numpy()
+            end = begin + columns["n_words"].to_numpy()
+            starts = np.append(starts, len(data))
+            left = np.where(begin == first[owner], offsets[owner], starts[begin])
+            right = np.where(end == first[owner + 1], offsets[owner + 1], starts[end])
+            whole = data.tobytes()
+            pieces = pa.array([whole[a:b] for a, b in zip(left.tolist(), right.tolist())], pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [columns["slot"], columns["position"], chunk.column("doc_id").take(pa.array(owner)), columns["first_word"], columns["n_words"], pieces],
+                names=["slot", "position", "doc_id", "first_word", "n_words", "text"],
+            )
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.select("row", "doc_id", "text").join(cuts, "row").select("doc_id", "text", "cuts").mapInArrow(
+        cut, f"slot long, position long, doc_id {kind}, first_word long, n_words long, text string"
+    )
 
 
 def words_taken(documents: DataFrame, pieces: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.session import checkpoint_root
+from kestrel.session import checkpoint_root, scratch_path
 
 #: One word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -21,6 +21,13 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def numbered(frame: DataFrame) -> DataFrame:
+    """The same rows with a number of their own in column `row`, written to the shared folder so that it stays."""
+    path = scratch_path(frame.sparkSession, "rows")
+    frame.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def packed(frame: DataFrame) -> DataFrame:
     """`saved` rows of a few numbers each, in as many tasks as their count needs.
 

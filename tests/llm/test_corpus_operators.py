@@ -140,6 +140,22 @@ def test_mix_meets_targets(docs, empty):
     assert [f.count() for f in mixing.mix_sources(empty)] == [0, 0]
 
 
+def test_mix_holds_its_texts(docs, rows, empty):
+    texts, blocks = {r[0]: r[1] for r in rows}, defaultdict(list)
+    for r in mixing.mix_texts(docs, block_words=8).collect():
+        text = texts[r.doc_id]
+        starts = [*(m.start() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)), len(text)]
+        starts[0] = 0
+        assert r.text == text[starts[r.first_word] : starts[r.first_word + r.n_words]]
+        blocks[r.slot].append((r.position, r.n_words))
+    for pieces in blocks.values():
+        pieces.sort()
+        assert [p for p, _ in pieces] == [sum(n for _, n in pieces[:i]) for i in range(len(pieces))]
+    # Only the last block of each of the four sources can be short.
+    assert sum(sum(n for _, n in pieces) != 8 for pieces in blocks.values()) <= 4
+    assert mixing.mix_texts(empty).count() == 0
+
+
 def test_secrets_are_found_where_they_stand(spark, empty):
     # Made-up credentials.
     texts = ["é API_key = 'abcd1234EFGH'", "token: short", "AKIA" + "Z9" * 8, "x" + "0a" * 16 + "g", None, ""]
