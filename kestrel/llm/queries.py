@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import decontamination, exact, language, lines, mixing, near, quality, secrets, substrings, toxicity
+from kestrel.llm import audit, decontamination, exact, language, lines, mixing, near, quality, secrets, substrings, toxicity, warc
+from kestrel.llm.clusters import cluster_vectors
+from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 
 
@@ -87,3 +89,39 @@ def leaked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles, and the one that stays."""
     return near.find_near_copies(read_table(spark, sf_dir, "documents"))
+
+
+def filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five quality filters remove from each source under every order of applying them."""
+    return audit.audit_filters(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list what these hold, digests taken from the payloads read back."""
+    path = scratch_path(spark, "warc")
+    warc.archive_pages(read_table(spark, sf_dir, "pages"), path)
+    records = warc.read_archive(spark, path).where(F.col("record_type").isin("response", "revisit"))
+    stored = F.col("record_type") == "response"
+
+    def page(record: str) -> Column:
+        return F.regexp_extract(record, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"),
+        F.when(stored, F.length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(stored, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster of every embedding after three rounds with 16 centroids, and how tight the clusters are."""
+    assigned, clusters = cluster_vectors(read_table(spark, sf_dir, "embeddings"))
+    total = clusters.agg(F.sum("inertia").alias("inertia"))
+    described = clusters.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), _sha256(F.array_join("centroid", ",")).alias("centroid_sha256")
+    )
+    # One row per centroid, and one in all.
+    of_cluster = F.broadcast(described.join(total))
+    return assigned.join(of_cluster, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
