@@ -47,7 +47,7 @@ def test_predicates_reach_the_headers(spark, pages, scratch_dir):
     assert sorted(r.record_id for r in some.collect()) == ["urn:page:0", "urn:page:5", "urn:page:8"]
     assert records.where("target_uri is null and record_type = 'response'").count() == 1
     plan = some._jdf.queryExecution().executedPlan().toString()
-    assert "EqualTo(record_type,revisit)" in plan and "= revisit" not in plan
+    assert "length(record_id" in plan and "revisit" not in plan
 
 
 def test_unwanted_payloads_are_skipped():
