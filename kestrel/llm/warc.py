@@ -292,8 +292,12 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 1000) -> DataFrame:
     )
 
 
-def archive_pages(pages: DataFrame, path: str, compression: str = "none") -> None:
-    """Write pages to WARC archives under `path`, see `page_records`. An empty table writes no file."""
+def archive_pages(pages: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write pages to WARC archives under `path`, see `page_records`. An empty table writes no file.
+
+    Records are compressed one by one, unless `compression` is `none`: readers then
+    jump over payloads that they don't need, where they must unpack compressed ones.
+    """
     register_warc(pages.sparkSession)
     page_records(pages).write.format("warc").option("compression", compression).mode("append").save(path)
 
