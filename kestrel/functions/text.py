@@ -60,3 +60,17 @@ def to_long_if_integer(c: str | Column) -> Column:
 
 def to_double_if_number(c: str | Column) -> Column:
     return F.when(is_decimal_number(c), col_of(c).try_cast("double"))
+
+
+def to_moment(c: str | Column, between: str = " ") -> Column:
+    """A real date and time written ``yyyy-MM-dd HH:mm:ss``, else null.
+
+    ``between`` lists the characters allowed between date and time.
+    """
+    written = col_of(c).rlike(rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[{between}][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\z")
+    return F.when(written, col_of(c).try_cast("timestamp_ntz"))
+
+
+def to_day(c: str | Column) -> Column:
+    """A real date written ``yyyy-MM-dd``, else null."""
+    return F.when(col_of(c).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), col_of(c).try_cast("date"))

@@ -1,6 +1,6 @@
-"""Graph jobs over edge tables ``(src, dst)``: edge parsing, PageRank, transitive closure.
+"""Graph jobs over edge tables ``(src, dst)``: edge parsing, PageRank, click depths, transitive closure.
 
-Both iterative jobs keep the loop state as DataFrames and cut the lineage with
+The iterative jobs keep the loop state as DataFrames and cut the lineage with
 ``checkpoint()`` every round, so the plan stays one round deep and a lost
 executor recomputes at most one round from the checkpoint files.
 """
@@ -66,6 +66,47 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
         adjacency.unpersist()
 
 
+class _Layers:
+    """Rows found round by round. A round writes only its own rows, not those known before.
+
+    Layers are merged into one after every ``most`` rounds, so that the plan of a
+    long search stays short.
+    """
+
+    def __init__(self, first: DataFrame, most: int = 12):
+        self.rows = first
+        self._layers = 1
+        self._most = most
+
+    def add(self, fresh: DataFrame) -> None:
+        self.rows = self.rows.unionByName(fresh)
+        self._layers += 1
+        if self._layers > self._most:
+            self.rows = self.rows.checkpoint(eager=True)
+            self._layers = 1
+
+
+def click_depths(edges: DataFrame, start: str) -> DataFrame:
+    """Fewest edges from ``start`` to every page of the graph, ``(page, depth)``.
+
+    Breadth-first search: each round follows the links of the pages found in the
+    round before and keeps those that are new, so the state is one row per page,
+    whatever the number of paths. Pages that can't be reached have a null depth.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = edges.select("src", "dst").distinct().checkpoint(eager=True)
+    pages = links.select(F.explode(F.array("src", "dst")).alias("page")).distinct()
+    frontier = pages.where(F.col("page") == start).withColumn("depth", F.lit(0)).checkpoint(eager=True)
+    reached = _Layers(frontier)
+    depth = 0
+    while not frontier.isEmpty():
+        depth += 1
+        linked = links.join(frontier, F.col("src") == F.col("page")).select(F.col("dst").alias("page")).distinct()
+        frontier = linked.join(reached.rows, "page", "left_anti").withColumn("depth", F.lit(depth)).checkpoint(eager=True)
+        reached.add(frontier)
+    return pages.join(reached.rows, "page", "left")
+
+
 def transitive_closure(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Every distinct ``(src, dst)`` joined by a path of one or more edges.
 
@@ -76,7 +117,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int | None = None) -> DataF
     checkpoint_root(edges.sparkSession)
     base = edges.select("src", "dst").distinct().checkpoint(eager=True)
     step = base.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
-    known = base
+    known = _Layers(base)
     frontier = base
     rounds = 0
     while True:
@@ -88,9 +129,9 @@ def transitive_closure(edges: DataFrame, max_rounds: int | None = None) -> DataF
             .select(frontier["src"].alias("src"), step["next"].alias("dst"))
             .distinct()
         )
-        fresh = extended.join(known, ["src", "dst"], "left_anti").checkpoint(eager=True)
+        fresh = extended.join(known.rows, ["src", "dst"], "left_anti").checkpoint(eager=True)
         if fresh.isEmpty():
             break
-        known = known.unionByName(fresh).checkpoint(eager=True)
+        known.add(fresh)
         frontier = fresh
-    return known
+    return known.rows

@@ -31,6 +31,7 @@ TRACK_LOG_LAYOUT: Mapping[str, int] = {
     "guid": 5,
     "session_id": 10,
     "ip": 13,
+    "order_code": 16,
     "track_time": 17,
     "end_user_id": 18,
 }
@@ -174,3 +175,22 @@ def top_sessions(views: DataFrame, k: int = 10) -> DataFrame:
     """Sessions with most rows, ties by session id with null last (DataFrame form)."""
     counts = views.groupBy("session_id").agg(F.count("*").alias("total"))
     return counts.orderBy(F.desc("total"), F.asc_nulls_last("session_id")).limit(k)
+
+
+def traffic_subtotals(views: DataFrame) -> DataFrame:
+    """Page views and exact distinct sessions by day, city and url, with all subtotals and the total.
+
+    ``by_day``, ``by_city`` and ``by_url`` tell which columns a row is grouped by: the
+    others are null, as a value of a group may be too. Rows are first combined to one
+    per day, city, url and session, so the eight ways of grouping multiply that
+    shorter table only, and a session that owns many rows is small by then. An
+    empty table gives no row.
+    """
+    keys = {"day": "by_day", "city_id": "by_city", "url": "by_url"}
+    sessions = views.select(F.substring("track_time", 1, 10).alias("day"), "city_id", "url", "session_id")
+    counted = sessions.groupBy(*keys, "session_id").agg(F.count("*").alias("n"))
+    subsets = [[k for i, k in enumerate(keys) if bits >> i & 1] for bits in range(1 << len(keys))]
+    grouped = [(F.grouping(k) == 0).alias(flag) for k, flag in keys.items()]
+    per_session = counted.groupingSets([[*s, "session_id"] for s in subsets], *keys, "session_id").agg(F.sum("n").alias("n"), *grouped)
+    groups = per_session.groupBy(*keys.values(), *keys).agg(F.sum("n").alias("views"), F.count("session_id").alias("sessions"))
+    return groups.select(*keys.values(), *keys, "views", "sessions")

@@ -25,6 +25,11 @@ def pagerank(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFr
     return ranks.select("page", "rank")
 
 
+def page_click_depth(spark: SparkSession, data_dir: str, start: str = "/") -> DataFrame:
+    """Fewest clicks from the start page to every page; null where no path leads."""
+    return graph.click_depths(link_edges(spark, data_dir), start)
+
+
 def run_pagerank(spark: SparkSession, input_path: str, iterations: int, output_path: str) -> None:
     """Job entry point: link lines (text files) to a Parquet ``(page, rank)`` table."""
     edges = graph.parse_edges(formats.read_lines(spark, input_path))

@@ -7,8 +7,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import has_text_or_false
-from kestrel.operators import sampling
+from kestrel.functions.text import has_text_or_false, to_moment
+from kestrel.operators import sampling, weblog
+from kestrel.operators.asof import values_at
 from kestrel.sources.tables import read_table
 
 DEFAULT_SEED = 42
@@ -203,3 +204,34 @@ def session_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: f
     baskets = visits.join(frequent, "url", "left").groupBy("session_id").agg(items.alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support).fit(baskets)
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("count"))
+
+
+def traffic_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and sessions by day, city and page with all subtotals."""
+    return weblog.traffic_subtotals(page_views(spark, data_dir))
+
+
+def page_view_user_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page view with the name its user had at that moment."""
+    return name_views(page_views(spark, data_dir), read_table(spark, data_dir, "site_users"), read_table(spark, data_dir, "user_updates"))
+
+
+def name_views(views: DataFrame, users: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add ``fname`` and ``lname`` as of each view's time, from a feed of name changes.
+
+    ``users`` has the names from before the first update. Updates of a user at the
+    same moment count in the order of their ids. Names are looked up once per user
+    and second; views without a user or a time take no part in any shuffle.
+    """
+    name = F.struct("fname", "lname").alias("name")
+    user = F.col("user_id").cast("string").alias("end_user_id")
+    start = users.select(user, F.lit(None).cast("timestamp_ntz").alias("at"), name)
+    newest = updates.groupBy("user_id", "updated_at").agg(F.max_by(F.struct("fname", "lname"), "update_id").alias("name"))
+    changes = start.unionByName(newest.select(user, F.col("updated_at").cast("timestamp_ntz").alias("at"), "name"))
+    timed = views.select("track_time", "url", "session_id", "end_user_id", to_moment("track_time", " T").alias("at"))
+    has_user = F.coalesce(F.col("end_user_id").rlike(r"^-?[0-9]+\z") & F.col("at").isNotNull(), F.lit(False))
+    known = timed.where(has_user)
+    names = values_at(known, changes, "end_user_id", "at", "name")
+    named = known.join(names, ["end_user_id", "at"], "left")
+    others = timed.where(~has_user).withColumn("name", F.lit(None).cast(changes.schema["name"].dataType))
+    return named.unionByName(others).select("track_time", "url", "session_id", "end_user_id", "name.fname", "name.lname")

@@ -12,6 +12,7 @@ from tests.oracle import assert_same
 JOBS = {
     "product_rating_summary": jobs.product_rating_summary,
     "rating_regression_metrics": jobs.rating_regression_metrics,
+    "recommendation_ranking_metrics": jobs.recommendation_ranking_metrics,
 }
 
 
@@ -69,3 +70,55 @@ def test_latest_rating_ties(spark):
         "user_id long, product_id long, rating double, rated_at timestamp_ntz",
     )
     assert [r.rating for r in jobs.latest_ratings(df).collect()] == [4.5]
+
+
+def test_recommendations_are_the_best_unrated_products(spark, sf0001, tmp_path):
+    from pyspark.ml.recommendation import ALSModel
+
+    path = str(tmp_path / "model")
+    got = {(r.user_id, r["rank"]): (r.product_id, r.score) for r in jobs.product_recommendations(spark, sf0001, path).collect()}
+    users, products = (spark.read.parquet(f"{path}/{name}_numbers") for name in ("user", "product"))
+    rated = {(r.user_id, r.product_id) for r in jobs.latest_ratings(jobs.ratings(spark, sf0001)).collect()}
+    best = {}
+    for r in ALSModel.load(path).transform(users.crossJoin(products)).collect():
+        if (r.user_id, r.product_id) not in rated:
+            best.setdefault(r.user_id, []).append((-r.prediction, r.product_id))
+    want = {(u, i + 1): (p, -s) for u, scores in best.items() for i, (s, p) in enumerate(sorted(scores)[:10])}
+    assert got == want
+
+
+def test_top_items_over_several_blocks(spark, monkeypatch):
+    import numpy as np
+
+    from kestrel.operators import recommend
+
+    monkeypatch.setattr(recommend, "BLOCK", 7)
+    monkeypatch.setattr(recommend, "SCORES", 20)
+    rng = np.random.default_rng(1)
+    # Few distinct factors, so that many scores tie.
+    users, items = rng.integers(-1, 2, (10, 2)).astype(float), rng.integers(-1, 2, (30, 2)).astype(float)
+    # The first user has rated all items, the second all but two.
+    rated = {(1, i) for i in range(1, 31)} | {(2, i) for i in range(1, 29)} | {(5, 3), (5, 9)}
+    sides = [
+        spark.createDataFrame([(i + 1, v.tolist()) for i, v in enumerate(side)], f"{name} int, features array<float>")
+        for side, name in ((users, "user"), (items, "item"))
+    ]
+    got = recommend.top_items(*sides, spark.createDataFrame(sorted(rated), "user int, item int"), 4).collect()
+    want = set()
+    for u in range(1, 11):
+        order = sorted((-float(users[u - 1] @ items[i - 1]), i) for i in range(1, 31) if (u, i) not in rated)
+        want |= {(u, i, -s, place) for place, (s, i) in enumerate(order[:4], 1)}
+    assert {tuple(r) for r in got} == want
+
+
+def test_ranking_measures_of_a_short_list(spark):
+    from math import log2
+
+    from kestrel.operators.recommend import ranking_measures
+
+    listed = spark.createDataFrame([(7, 1), (8, 2), (9, 3)], "product_id long, place int")
+    liked = spark.createDataFrame([(1, 8), (1, 9), (1, 8), (1, 5), (2, 6)], "user_id long, product_id long")
+    got = ranking_measures(liked, listed, 10).first()
+    gain = (1 / log2(3) + 1 / log2(4)) / (1 + 1 / log2(3) + 1 / log2(4))
+    assert [round(x, 9) for x in got] == [2, 0, round(1 / 3, 9), 0.2, round((1 / 2 + 2 / 3) / 3 / 2, 9), round(gain / 2, 9)]
+    assert tuple(ranking_measures(liked.limit(0), listed, 10).first()) == (0, 0, 0, 0, 0, 0)
