@@ -1,16 +1,17 @@
 """Jobs over labelled feature vectors stored as LIBSVM text lines (``svm_lines``).
 
-Lines are parsed once per job into ``(label, size, indices, values)``; dense
-feature arrays are derived on demand. Models use ``pyspark.ml`` estimators on a
-reproducible hash split, and report hold-out measures as one-row tables.
+Lines are parsed once per job into ``(label, size, indices, values)``. Models
+train on sparse vectors, with ``pyspark.ml`` estimators on a reproducible hash
+split, and report hold-out measures as one-row tables. Dense feature arrays are
+derived only where they are the result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.vectors import argmax_of, coordinate, squared_distance, to_array, to_vector
+from kestrel.functions.vectors import argmax_of, sparse_vector, squared_distance, to_array, to_vector, value_at
 from kestrel.operators import features, iterative, metrics, models, sampling
 from kestrel.session import scratch_path
 from kestrel.sources import formats
@@ -57,8 +58,7 @@ def dense_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
 
 def feature_vectors_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write parsed rows with a vector column to Parquet and read them back."""
-    parsed = formats.with_dense(svm_parse(spark, data_dir), "x")
-    stored = parsed.select("label", "size", "indices", "values", to_vector("x").alias("features"))
+    stored = svm_parse(spark, data_dir).withColumn("features", sparse_vector("size", "indices", "values"))
     path = scratch_path(spark, "feature-vectors")
     stored.write.mode("overwrite").parquet(path)
     back = spark.read.parquet(path)
@@ -102,8 +102,7 @@ def svm_scale_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_poly_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree-2 polynomial expansion of the first two coordinates."""
-    parsed = formats.with_dense(svm_parse(spark, data_dir), "x")
-    first_two = parsed.select("label", F.array(coordinate("x", 0), coordinate("x", 1)).alias("xy"))
+    first_two = svm_parse(spark, data_dir).select("label", F.array(_coordinate(0), _coordinate(1)).alias("xy"))
     return features.expand_polynomial(first_two, "xy", "poly", 2).select("label", "poly")
 
 
@@ -113,26 +112,18 @@ def svm_pca(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return features.pca(dense, "x", "pca", k).select("label", "pca")
 
 
-def _per_dimension(dense: DataFrame) -> DataFrame:
-    return dense.select("label", F.posexplode("x").alias("dim", "v"))
+def _coordinate(i: int) -> Column:
+    return value_at("indices", "values", i)
 
 
 def svm_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean of every dimension: one exploded aggregate with a map-side combine."""
-    dense, _ = dense_rows(spark, data_dir)
-    return _per_dimension(dense).groupBy("dim").agg(F.avg("v").alias("mean")).select(
-        F.col("dim").cast("int"), "mean"
-    )
+    """Mean of every dimension over all parsed rows."""
+    return features.sparse_statistics(svm_parse(spark, data_dir)).select("dim", "mean")
 
 
 def svm_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of the label with each dimension; null on zero variance."""
-    dense, _ = dense_rows(spark, data_dir)
-    stats = _per_dimension(dense).groupBy("dim").agg(
-        F.corr("label", "v").alias("c"), F.var_samp("label").alias("vl"), F.var_samp("v").alias("vv")
-    )
-    valid = (F.col("vl") > 0) & (F.col("vv") > 0)
-    return stats.select(F.col("dim").cast("int"), F.when(valid, F.col("c")).alias("corr"))
+    return features.sparse_statistics(svm_parse(spark, data_dir)).select("dim", "corr")
 
 
 def train_test_split(spark: SparkSession, data_dir: str, train: float = 0.7, seed: int = SPLIT_SEED) -> DataFrame:
@@ -140,11 +131,6 @@ def train_test_split(spark: SparkSession, data_dir: str, train: float = 0.7, see
     return sampling.split_by_weights(svm_parse(spark, data_dir), {"train": train, "test": 1.0 - train}, seed)
 
 
-def _split(dense: DataFrame, train: float, seed: int) -> tuple[DataFrame, DataFrame]:
-    tr, te = sampling.train_test(dense.select("label", "size", "indices", "values"), train, seed)
-    return formats.with_dense(tr, "x"), formats.with_dense(te, "x")
-
-
 def kmeans_lloyd(
     spark: SparkSession, data_dir: str, k: int = 5, tol: float = 1e-4, max_iter: int = 100
 ) -> DataFrame:
@@ -191,10 +177,7 @@ def run_logistic_gradient_descent(spark: SparkSession, input_path: str, iteratio
 
 
 def _first_coordinate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    dense, _ = dense_rows(spark, data_dir)
-    return dense.select(
-        F.when(F.col("label") > 0, 1.0).otherwise(0.0).alias("label"), coordinate("x", 0).alias("score")
-    )
+    return svm_parse(spark, data_dir).select(_is_positive().alias("label"), _coordinate(0).alias("score"))
 
 
 def svm_binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,40 +185,39 @@ def svm_binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.binary_metrics(_first_coordinate_scores(spark, data_dir), "score", "label")
 
 
-def _three_class(dense: DataFrame) -> DataFrame:
-    return dense.select(
-        argmax_of("x", [0, 1, 2]).cast("double").alias("label"),
-        argmax_of("x", [0, 1, 3]).cast("double").alias("prediction"),
-    )
+def _largest(*dims: int) -> Column:
+    """The three-class label or prediction: which of the coordinates is the largest."""
+    return argmax_of([_coordinate(d) for d in dims]).cast("double")
+
+
+def _three_class(parsed: DataFrame) -> DataFrame:
+    return parsed.select(_largest(0, 1, 2).alias("label"), _largest(0, 1, 3).alias("prediction"))
 
 
 def svm_multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of a rule-based three-class prediction: the class is the largest of
     coordinates 0-2 and the prediction the largest of coordinates 0, 1 and 3."""
-    dense, _ = dense_rows(spark, data_dir)
-    return metrics.multiclass_metrics(_three_class(dense))
+    return metrics.multiclass_metrics(_three_class(svm_parse(spark, data_dir)))
 
 
 def svm_per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall and F1 of the same rule-based three-class prediction."""
-    dense, _ = dense_rows(spark, data_dir)
-    return metrics.per_class_metrics(_three_class(dense))
+    return metrics.per_class_metrics(_three_class(svm_parse(spark, data_dir)))
 
 
 def _report(spark: SparkSession, schema: str, values: tuple) -> DataFrame:
     return spark.createDataFrame([values], schema)
 
 
-def _vec(df: DataFrame, label) -> DataFrame:
-    return df.select(label.alias("label"), to_vector("x").alias("features"))
+def _vec(parsed: DataFrame, label: Column) -> DataFrame:
+    return parsed.select(label.alias("label"), sparse_vector("size", "indices", "values").alias("features"))
 
 
 def svm_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic-net linear regression judged by hold-out RMSE."""
     from pyspark.ml.regression import LinearRegression
 
-    dense, _ = dense_rows(spark, data_dir)
-    train, test = _split(dense, 0.7, SPLIT_SEED)
+    train, test = sampling.train_test(svm_parse(spark, data_dir), 0.7, SPLIT_SEED)
     train, test = _vec(train, F.col("label")), _vec(test, F.col("label"))
     estimator = LinearRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, standardization=True)
     model, train_rows = models.fit_cached(estimator, train)
@@ -248,8 +230,12 @@ def svm_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _binary(df: DataFrame) -> DataFrame:
-    return _vec(df, F.when(F.col("label") > 0, 1.0).otherwise(0.0))
+def _is_positive() -> Column:
+    return F.when(F.col("label") > 0, 1.0).otherwise(0.0)
+
+
+def _binary(parsed: DataFrame) -> DataFrame:
+    return _vec(parsed, _is_positive())
 
 
 def _accuracy_table(spark: SparkSession, train_rows: int, rep: dict) -> DataFrame:
@@ -264,25 +250,18 @@ def svm_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic-net logistic regression judged by hold-out accuracy."""
     from pyspark.ml.classification import LogisticRegression
 
-    dense, _ = dense_rows(spark, data_dir)
-    train, test = _split(dense, 0.7, SPLIT_SEED)
+    train, test = sampling.train_test(svm_parse(spark, data_dir), 0.7, SPLIT_SEED)
     train, test = _binary(train), _binary(test)
     model, train_rows = models.fit_cached(LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8), train)
     return _accuracy_table(spark, train_rows, models.accuracy_report(model.transform(test)))
 
 
-def _class_rows(dense: DataFrame, feature_dims: list[int] | None = None) -> DataFrame:
-    x = F.col("x") if feature_dims is None else F.array(*[coordinate("x", d) for d in feature_dims])
-    return dense.select(argmax_of("x", [0, 1, 2]).cast("double").alias("label"), to_vector(x).alias("features"))
-
-
 def svm_multinomial_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial logistic regression of the three classes judged by hold-out accuracy."""
     from pyspark.ml.classification import LogisticRegression
 
-    dense, _ = dense_rows(spark, data_dir)
-    train, test = _split(dense, 0.6, 11)
-    train, test = _class_rows(train), _class_rows(test)
+    train, test = sampling.train_test(svm_parse(spark, data_dir), 0.6, 11)
+    train, test = _vec(train, _largest(0, 1, 2)), _vec(test, _largest(0, 1, 2))
     model, train_rows = models.fit_cached(LogisticRegression(family="multinomial", regParam=0.0, maxIter=100), train)
     return _accuracy_table(spark, train_rows, models.accuracy_report(model.transform(test)))
 
@@ -291,9 +270,9 @@ def svm_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 4-5-4-3 perceptron on the first four coordinates judged by hold-out accuracy."""
     from pyspark.ml.classification import MultilayerPerceptronClassifier
 
-    dense, _ = dense_rows(spark, data_dir)
-    train, test = _split(dense, 0.6, 1234)
-    train, test = _class_rows(train, [0, 1, 2, 3]), _class_rows(test, [0, 1, 2, 3])
+    train, test = sampling.train_test(svm_parse(spark, data_dir), 0.6, 1234)
+    first_four = to_vector(F.array(*[_coordinate(d) for d in range(4)])).alias("features")
+    train, test = (part.select(_largest(0, 1, 2).alias("label"), first_four) for part in (train, test))
     estimator = MultilayerPerceptronClassifier(layers=[4, 5, 4, 3], maxIter=100, blockSize=128, seed=1234)
     model, train_rows = models.fit_cached(estimator, train)
     return _accuracy_table(spark, train_rows, models.accuracy_report(model.transform(test)))
@@ -333,9 +312,8 @@ def _classifier_error(model, test: DataFrame) -> dict:
 
 
 def _tree_classification(spark: SparkSession, data_dir: str, kind: str):
-    dense, _ = dense_rows(spark, data_dir)
-    train, test = _split(dense, 0.7, SPLIT_SEED)
-    label = F.when(F.col("label") > 0, 1.0).otherwise(0.0) if kind == "boosted" else F.col("label")
+    train, test = sampling.train_test(svm_parse(spark, data_dir), 0.7, SPLIT_SEED)
+    label = _is_positive() if kind == "boosted" else F.col("label")
     train, test = _vec(train, label), _vec(test, label)
     model, train_rows = models.fit_cached(tree_classifier_pipeline(kind=kind), train)
     rep = _classifier_error(model, test)
@@ -391,8 +369,7 @@ def tree_regressor_pipeline(kind: str = "tree", max_categories: int = 4):
 
 
 def _tree_regression(spark: SparkSession, data_dir: str, kind: str):
-    dense, _ = dense_rows(spark, data_dir)
-    train, test = _split(dense, 0.7, SPLIT_SEED)
+    train, test = sampling.train_test(svm_parse(spark, data_dir), 0.7, SPLIT_SEED)
     train, test = _vec(train, F.col("label")), _vec(test, F.col("label"))
     model, train_rows = models.fit_cached(tree_regressor_pipeline(kind), train)
     rep = models.rmse_report(model.transform(test))
@@ -429,8 +406,7 @@ def svm_isotonic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-decreasing least-squares fit of the label on the first coordinate."""
     from pyspark.ml.regression import IsotonicRegression
 
-    dense, _ = dense_rows(spark, data_dir)
-    points = dense.select(coordinate("x", 0).alias("x"), F.col("label").cast("double").alias("label"))
+    points = svm_parse(spark, data_dir).select(_coordinate(0).alias("x"), F.col("label").cast("double").alias("label"))
     model = IsotonicRegression(isotonic=True, featuresCol="x", labelCol="label").fit(points)
     distinct_x = points.select("x").distinct()
     return model.transform(distinct_x).select(
@@ -443,7 +419,7 @@ def svm_kmeans(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1) ->
     from pyspark.ml.clustering import KMeans
 
     dense, _ = dense_rows(spark, data_dir)
-    points = dense.select(to_vector("x").alias("features"), "x").persist()
+    points = dense.select(sparse_vector("size", "indices", "values").alias("features"), "x").persist()
     model = KMeans(k=k, seed=seed).fit(points)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     nearest = iterative.nearest_centre("x", centres)
@@ -463,8 +439,7 @@ def svm_gaussian_mixture(spark: SparkSession, data_dir: str, k: int = 2) -> Data
     """Two-component Gaussian mixture: weights, means, covariances and hard counts."""
     from pyspark.ml.clustering import GaussianMixture
 
-    dense, _ = dense_rows(spark, data_dir)
-    points = dense.select(to_vector("x").alias("features")).persist()
+    points = _vec(svm_parse(spark, data_dir), F.col("label")).select("features").persist()
     model = GaussianMixture(k=k, tol=1e-3, maxIter=100, seed=0).fit(points)
     counts = {r["prediction"]: r["n"] for r in model.transform(points).groupBy("prediction").agg(
         F.count("*").alias("n")).collect()}
@@ -483,18 +458,16 @@ def svm_gaussian_mixture(spark: SparkSession, data_dir: str, k: int = 2) -> Data
 def logistic_param_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression fitted with per-fit overrides; probability written to ``myProbability``."""
     model = _fit_with_overrides(spark, data_dir)
-    dense, _ = dense_rows(spark, data_dir)
-    scored = model.transform(_binary(dense))
+    scored = model.transform(_binary(svm_parse(spark, data_dir)))
     return scored.select("label", to_array("myProbability")[1].alias("p1"), F.col("prediction").cast("double"))
 
 
 def _fit_with_overrides(spark: SparkSession, data_dir: str):
     from pyspark.ml.classification import LogisticRegression
 
-    dense, _ = dense_rows(spark, data_dir)
     lr = LogisticRegression(maxIter=10, regParam=0.01)
     overrides = {lr.maxIter: 20, lr.thresholds: [0.45, 0.55], lr.probabilityCol: "myProbability"}
-    return lr.fit(_binary(dense), overrides)
+    return lr.fit(_binary(svm_parse(spark, data_dir)), overrides)
 
 
 def logistic_param_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -526,9 +499,8 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         ).first()
         results.append((name, int(counts["n"]), int(counts["bad"])))
 
-    dense, _ = dense_rows(spark, data_dir)
     # All models read the same split, so lines are parsed and drawn once.
-    train, test = (part.persist() for part in _split(dense, 0.7, SPLIT_SEED))
+    train, test = (part.persist() for part in sampling.train_test(svm_parse(spark, data_dir), 0.7, SPLIT_SEED))
     test_vec, train_vec = _vec(test, F.col("label")), _vec(train, F.col("label"))
 
     tree = tree_classifier_pipeline(kind="tree").fit(train_vec)
@@ -538,15 +510,15 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     boosted = tree_regressor_pipeline("boosted").fit(train_vec)
     compare("boosted_regressor", boosted, models.save_and_load(boosted, scratch_path(spark, "boosted")), test_vec)
 
-    non_negative = F.forall("x", lambda v: v >= 0)
+    non_negative = F.forall("values", lambda v: v >= 0)
     nb_train = _vec(train.where(non_negative), F.col("label"))
     nb_test = _vec(test.where(non_negative), F.col("label"))
     if not nb_train.isEmpty() and not nb_test.isEmpty():
         nb = NaiveBayes(smoothing=1.0).fit(nb_train)
         compare("naive_bayes", nb, models.save_and_load(nb, scratch_path(spark, "bayes")), nb_test)
 
-    iso_points = test.select(coordinate("x", 0).alias("x"), F.col("label").cast("double").alias("label"))
-    iso_train = train.select(coordinate("x", 0).alias("x"), F.col("label").cast("double").alias("label"))
+    iso_points = test.select(_coordinate(0).alias("x"), F.col("label").cast("double").alias("label"))
+    iso_train = train.select(_coordinate(0).alias("x"), F.col("label").cast("double").alias("label"))
     iso = IsotonicRegression(featuresCol="x").fit(iso_train)
     compare("isotonic_regression", iso, models.save_and_load(iso, scratch_path(spark, "isotonic")), iso_points)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from kestrel.operators import iterative
 from kestrel.plans import reference_sql
 from kestrel.plans import svm as jobs
 from kestrel.sources import formats
+from tests.conftest import data_root
 from tests.oracle import assert_same
 
 EXACT = {
@@ -152,9 +154,8 @@ def test_fit_with_params_reports_overrides(spark, sf0001):
     rows = jobs.logistic_param_overrides(spark, sf0001).collect()
     for r in rows:
         assert (r.prediction == 1.0) == (r.p1 / 0.55 > (1 - r.p1) / 0.45)
-    dense, _ = jobs.dense_rows(spark, sf0001)
     lr = LogisticRegression(maxIter=10)
-    _, effective = models.fit_with_params(lr, jobs._binary(dense), {lr.maxIter: 20, lr.thresholds: [0.45, 0.55]})
+    _, effective = models.fit_with_params(lr, jobs._binary(jobs.svm_parse(spark, sf0001)), {lr.maxIter: 20, lr.thresholds: [0.45, 0.55]})
     assert effective["maxIter"] == 20 and effective["thresholds"] == [0.45, 0.55]
 
 
@@ -231,7 +232,7 @@ def test_three_class_models_beat_the_majority(spark, sf001, job):
     _, label, _ = _points(spark, sf001)
     row = job(spark, sf001).first()
     assert row.train_rows + row.test_rows == len(label)
-    assert row.test_accuracy >= row.majority_share + 0.1
+    assert row.test_accuracy >= row.majority_share + 0.2
 
 
 def test_linear_regression_is_no_worse_than_the_mean(spark, sf001):
@@ -239,3 +240,35 @@ def test_linear_regression_is_no_worse_than_the_mean(spark, sf001):
     row = jobs.svm_linear_regression(spark, sf001).first()
     assert row.train_rows + row.test_rows == len(label)
     assert row.test_rmse <= 1.01 * row.test_label_stddev
+
+
+def test_logistic_regression_keeps_up_with_the_majority(spark, sf001):
+    _, label, _ = _points(spark, sf001)
+    row = jobs.svm_logistic_regression(spark, sf001).first()
+    assert row.train_rows + row.test_rows == len(label)
+    assert row.test_accuracy >= row.majority_share - 5 * math.sqrt(1 / row.train_rows + 1 / row.test_rows)
+
+
+@pytest.mark.parametrize("job", [jobs.svm_tree_regressor, jobs.svm_forest_regressor, jobs.svm_boosted_regressor])
+def test_tree_regressors_beat_the_mean_given_enough_rows(spark, job):
+    row = job(spark, os.path.join(data_root(), "sf0.1")).first()
+    assert row.train_rows >= 1000
+    assert row.test_rmse < row.test_label_stddev
+
+
+def test_sparse_and_dense_vectors_hold_the_same_values(spark):
+    from pyspark.sql import functions as F
+
+    from kestrel.functions import vectors
+
+    rows = [(4, [0, 2], [1.5, -1e-300]), (4, [], []), (4, [3], [math.inf]), (1 << 20, [5, 1 << 19], [2.0, 3.0]), (0, [], [])]
+    table = spark.createDataFrame(rows, "size int, indices array<int>, values array<double>")
+    dense = vectors.dense_from_sparse(F.col("size"), "indices", "values")
+    got = table.select("size", "indices", "values", dense.alias("x"), vectors.sparse_vector("size", "indices", "values").alias("v"))
+    for r in got.collect():
+        assert len(r.x) == r.v.size == r.size
+        assert [i for i, x in enumerate(r.x) if x] == list(r.v.indices) == r["indices"]
+        assert [r.x[i] for i in r["indices"]] == list(r.v.values) == r["values"]
+    # Rows that a later filter drops: not ascending, and beyond the size.
+    bad = spark.createDataFrame([(4, [2, 1], [1.0, 2.0]), (4, [1 << 30], [1.0])], table.schema)
+    assert bad.where(dense.isNotNull()).count() == 0
