@@ -279,81 +279,25 @@ def table_key_counts(rows: DataFrame, table: str, key: str, output: str, checkpo
     return per_batch(rows, count, output, checkpoint, **trigger)
 
 
-DAY_BUCKETS = 64
-
-
-def _latest_versions(spark: SparkSession, root: str, buckets: list[int], before: int) -> dict[int, int]:
-    """For each bucket, the newest ``version=N`` folder under ``root/bucket=B`` with ``N < before``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found: dict[int, int] = {}
-    for b in buckets:
-        path = jvm.org.apache.hadoop.fs.Path(join_path(root, f"bucket={b}"))
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            continue
-        versions = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("version="):
-                v = int(name.split("=", 1)[1])
-                if v < before:
-                    versions.append(v)
-        if versions:
-            found[b] = max(versions)
-    return found
-
-
-def daily_traffic_stream(
-    lines: DataFrame, output: str, visitors: str, checkpoint: str, **trigger
-) -> StreamingQuery:
+def daily_traffic_stream(lines: DataFrame, output: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Daily PV and UV kept current as lines arrive, late lines updating their day.
 
-    The state store keeps one running page-view count per (day, guid); each
-    batch emits only the keys it changed (update mode). Visitor totals are
-    kept in ``visitors`` split into day buckets, one compacted folder per
-    bucket and batch (``bucket=B/version=N``). A batch merges its changed keys
-    into the newest earlier version of each changed bucket, writes that as
-    version N, and rebuilds the daily rows of those buckets, overwriting only
-    their partitions of ``output``. So a batch reads the current visitors of
-    the days it touches, never the whole history, and a replayed batch
-    rewrites exactly the same folders.
+    Spark's state store remembers which visitors each day has had, and lets a
+    visitor through only the first time. Every batch writes what it adds to its days;
+    :func:`read_daily_traffic` sums these rows, so a batch costs what it brings,
+    however long the stream has run.
     """
     parsed = weblog.parse_track_log(lines)
-    per_visitor = parsed.groupBy("day", "guid").agg(F.count_if(has_text("url")).alias("pv"))
+    views = parsed.where(has_text("url")).select("day", F.lit(1).alias("pv"), F.lit(0).alias("uv"))
+    visitors = parsed.select("day", "guid").dropDuplicates().select("day", F.lit(0).alias("pv"), F.lit(1).alias("uv"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        bucket = F.pmod(F.xxhash64("day"), F.lit(DAY_BUCKETS)).cast("int")
-        changed = batch.select("day", "guid", "pv", bucket.alias("bucket")).persist()
-        buckets = sorted(r.bucket for r in changed.select("bucket").distinct().collect())
-        if not buckets:
-            changed.unpersist()
-            return
-        base_versions = _latest_versions(spark, visitors, buckets, batch_id)
-        merged = changed
-        if base_versions:
-            paths = [join_path(visitors, f"bucket={b}", f"version={v}") for b, v in base_versions.items()]
-            base = spark.read.option("basePath", visitors).parquet(*paths).select("day", "guid", "pv", "bucket")
-            merged = base.unionByName(changed)
-        current = merged.groupBy("bucket", "day", "guid").agg(F.max("pv").alias("pv")).persist()
-        current.withColumn("version", F.lit(batch_id)).repartition("bucket").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("bucket", "version").parquet(visitors)
-        daily = current.groupBy("bucket", "day").agg(
-            F.sum("pv").cast("bigint").alias("pv"), F.count("*").alias("uv")
-        ).where(F.col("pv") > 0)
-        daily.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket"
-        ).parquet(output)
-        current.unpersist()
-        changed.unpersist()
-
-    writer = per_visitor.writeStream.outputMode("update").foreachBatch(write).option(
-        "checkpointLocation", checkpoint
-    )
-    return _trigger(writer, trigger.get("available_now", True), trigger.get("interval")).start()
+    def add_up(batch: DataFrame, _: int) -> DataFrame:
+        return batch.groupBy("day").agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"))
+
+    return per_batch(views.unionByName(visitors), add_up, output, checkpoint, **trigger)
 
 
 def read_daily_traffic(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("day", "pv", "uv")
+    """Days with page views, ``(day, pv, uv)``, over all batches written so far."""
+    added = spark.read.schema("day string, pv long, uv long").parquet(output)
+    return added.groupBy("day").agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv")).where("pv > 0")

@@ -135,17 +135,20 @@ def test_recoverable_counts_once_per_file_and_refuse_fresh_start(spark, files, s
 def test_daily_traffic_stream_takes_late_lines(spark, files, scratch_dir):
     from kestrel.operators import weblog
 
-    out, vis, ck = (os.path.join(scratch_dir, x) for x in ("daily", "visitors", "ck"))
-    day1 = [_line("/a", "g1", "2026-03-01"), _line(" ", "g2", "2026-03-01"), _line("/b", "", "2026-03-01")]
-    late = [_line("/c", "g3", "2026-03-01"), _line("/a", "g1", "2026-03-02"), _line("", "g4", "2026-03-03")]
-    files.add("f1.txt", day1)
-    _run(jobs.daily_traffic_stream(sources.stream_files(spark, files.root), out, vis, ck))
-    files.add("f2.txt", late)
-    _run(jobs.daily_traffic_stream(sources.stream_files(spark, files.root), out, vis, ck))
-    got = sorted(tuple(r) for r in jobs.read_daily_traffic(spark, out).collect())
-    batch = spark.createDataFrame([(x,) for x in day1 + late], "line string")
-    expected = sorted(tuple(r) for r in weblog.daily_traffic(weblog.parse_track_log(batch)).collect())
-    assert got == expected == [("2026-03-01", 3, 4), ("2026-03-02", 1, 1)]
+    out, ck = (os.path.join(scratch_dir, x) for x in ("daily", "ck"))
+    parts = [
+        [_line(" ", "g9", "2026-03-04")],
+        [_line("/a", "g1", "2026-03-01"), _line(" ", "g2", "2026-03-01"), _line("/b", "", "2026-03-01")],
+        [_line("/c", "g3", "2026-03-01"), _line("/a", "g1", "2026-03-01"), _line("/a", "g1", "2026-03-02"), _line("", "g4", "2026-03-03")],
+    ]
+    expected = [[], [("2026-03-01", 2, 3)], [("2026-03-01", 4, 4), ("2026-03-02", 1, 1)]]
+    for i, part in enumerate(parts):
+        # Each part is taken up by a query that resumes from the checkpoint; the first has no page view.
+        files.add(f"f{i}.txt", part)
+        _run(jobs.daily_traffic_stream(sources.stream_files(spark, files.root), out, ck))
+        assert sorted(tuple(r) for r in jobs.read_daily_traffic(spark, out).collect()) == expected[i]
+    batch = spark.createDataFrame([(x,) for part in parts for x in part], "line string")
+    assert sorted(tuple(r) for r in weblog.daily_traffic(weblog.parse_track_log(batch)).collect()) == expected[-1]
 
 
 def test_sql_error_fails_the_query(spark, files, scratch_dir):
