@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connect
+from kestrel.llm.labelled import quoted_fields
 from kestrel.llm.tables import packed, saved, task_count
 from kestrel.llm.tokens import byte_table, mix, rolling_hashes, runs_within, text_chunks, word_hashes
 
@@ -26,6 +27,8 @@ SIGNATURE = 64
 #: Pairs that agree on fewer of them are not compared in full. A pair at a
 #: similarity of 0.75 agrees on 48 of 64 on average, and on fewer than 28 once in 40 million times.
 MIN_AGREEMENT = 28
+#: Rare shingles of a document that tell whether a pair has met before.
+HEAD = 64
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,15 +81,18 @@ def signatures(docs: DataFrame, size: int, seed: int = 29) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Every document's shingles: id and shingles."""
+    """Every document's shingles: id and shingles, with the columns besides doc_id and text."""
+    others = docs.drop("doc_id", "text")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             shingles, first = shingle_sets(chunk.column("text"), size)
             sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), sets], names=["id", "shingles"])
+            columns = [chunk.column("doc_id"), sets, *map(chunk.column, names)]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "shingles", *names])
 
-    return docs.mapInArrow(build, "id long, shingles array<long>")
+    names = others.columns
+    return docs.mapInArrow(build, ", ".join(["id long, shingles array<long>", *filter(None, [quoted_fields(others)])]))
 
 
 def _alike(common: Column, size_a: Column, size_b: Column, percent: int) -> Column:
@@ -129,8 +135,8 @@ def _shared(members: DataFrame) -> DataFrame:
 def _crossing(members: DataFrame, key: str, room: Column | None = None) -> DataFrame:
     """Pairs of members with an equal key in different components, each once.
 
-    `room` may rule out pairs by the columns n and left of one member and n_other
-    and left_other of the other.
+    `room` may rule out pairs by columns of one member and those of the other, whose
+    names end in _other.
 
     Per key, members of the most frequent component meet only the others, so a
     large group that is connected already costs one comparison a member.
@@ -138,7 +144,7 @@ def _crossing(members: DataFrame, key: str, room: Column | None = None) -> DataF
     groups = members.groupBy(key, "component").agg(F.count("*").alias("n"))
     keys = groups.groupBy(key).agg(F.max_by("component", F.struct("n", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
     open_members = members.join(keys, key)
-    extra = [] if room is None else [F.col("n").alias("n_other"), F.col("left").alias("left_other")]
+    extra = [] if room is None else [F.col(c).alias(f"{c}_other") for c in ("n", "left", "head")]
     others = open_members.where("component != most").select(key, F.col("id").alias("other"), F.col("component").alias("apart"), *extra)
     pairs = open_members.join(others, key).where("component != apart")
     if room is not None:
@@ -149,15 +155,18 @@ def _crossing(members: DataFrame, key: str, room: Column | None = None) -> DataF
 def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of each member, as many as two similar sets can't both be without.
 
-    `left` is how many shingles of the member are as common as this one or more.
+    `left` is how many shingles of the member are as common as this one or more, and
+    `head` has the first of its rarest shingles.
     """
     shingles = members.join(sets.select("id", "n", "shingles"), "id").select("id", "component", "n", F.explode("shingles").alias("shingle"))
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("documents"))
     rank = F.row_number().over(Window.partitionBy("id").orderBy("documents", "shingle"))
     needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    return shingles.join(counts, "shingle").withColumn("rank", rank).where(F.col("rank") <= needed).where("documents > 1").select(
-        "id", "component", "shingle", "n", (F.col("n") - F.col("rank") + 1).alias("left")
-    )
+    rare = shingles.join(counts, "shingle").withColumn("rank", rank).where(F.col("rank") <= needed).where("documents > 1")
+    # Ranks up to HEAD keep the list short, however long the text.
+    first = F.array_sort(F.collect_list(F.when(F.col("rank") <= HEAD, F.struct("rank", "shingle"))))
+    heads = rare.groupBy("id").agg(F.transform(first, lambda s: s["shingle"]).alias("head"))
+    return rare.join(heads, "id").select("id", "component", "shingle", "n", (F.col("n") - F.col("rank") + 1).alias("left"), "head")
 
 
 def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, trees: int, node_pairs: int, max_depth: int) -> DataFrame:
@@ -174,8 +183,7 @@ def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, tre
     roots = [F.xxhash64(F.lit(i), F.get("tokens", F.lit(i))) for i in range(trees)]
     members = _shared(sets.select(F.explode(F.array(*roots)).alias("node"), "id"))
     wanted = sets.join(members.select("id").distinct(), "id")
-    texts = docs.join(wanted.select(F.col("id").alias("doc_id")), "doc_id")
-    known = full_sets(texts, size).join(wanted, "id")
+    known = full_sets(docs.join(wanted.withColumnRenamed("id", "doc_id"), "doc_id"), size)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = known.repartition(parts, "id").persist(StorageLevel.DISK_ONLY)
     links = None
@@ -197,6 +205,9 @@ def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, tre
             rare = saved(_rare_shingles(many.select("id", "component").distinct(), known, percent))
             # Two sets have at most `left` shingles in common from the first shared one on.
             room = _alike(F.least("left", "left_other"), F.col("n"), F.col("n_other"), percent)
+            # They meet at the first they share, not again at every other.
+            met = F.get(F.array_intersect("head", "head_other"), F.lit(0))
+            room = room & (F.coalesce(met, F.col("shingle")) == F.col("shingle"))
             pairs = pairs.unionAll(_crossing(rare, "shingle", room)).distinct()
         links = packed(links.unionAll(confirmed(pairs, known, percent)))
         if depth == max_depth or many.isEmpty():
