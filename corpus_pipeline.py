@@ -10,11 +10,13 @@ kept and returns a DataFrame; the folder `sf_dir` has the tables `labels` and
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import decontamination, exact, mixing, near, quality
+from kestrel.llm.tables import numbered
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 
@@ -22,32 +24,41 @@ from kestrel.sources.tables import read_table
 MIN_QUALITY = 0.7
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among those dropped."""
-    return docs.join(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents except those whose ids `find` returns, given their ids and texts.
+
+    Where an id is missing or repeated, rows are numbered first and dropped by their
+    number. Columns travel in one struct, so any names will do.
+    """
+    whole = docs.select(F.struct("*").alias("whole"))
+    key = F.col("whole.doc_id").cast("long")
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        whole, key = numbered(whole), F.col("row")
+    keyed = whole.select(key.alias("key"), "whole")
+    dropped = find(keyed.select(F.col("key").alias("doc_id"), "whole.text")).select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(dropped, "key", "left_anti").select("whole.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    scored = quality.score_quality(docs, model, *others, F.col("text").alias("whole_text"))
-    return scored.where(F.col("score") >= MIN_QUALITY).withColumnRenamed("whole_text", "text").select(*docs.columns)
+    scored = quality.score_quality(docs, model, F.struct("*").alias("whole"))
+    return scored.where(F.col("score") >= MIN_QUALITY).select("whole.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of identical texts."""
-    return _without(docs, exact.find_exact_copies(docs).where(~F.col("kept")))
+    return _without(docs, lambda texts: exact.find_exact_copies(texts).where(~F.col("kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _without(docs, near.find_near_copies(docs).where(~F.col("kept")))
+    return _without(docs, lambda texts: near.find_near_copies(texts).where(~F.col("kept")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark items."""
-    return _without(docs, decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    return _without(docs, lambda texts: decontamination.find_leaks(texts, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
