@@ -139,8 +139,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_tile: int = 5, min_cov
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id"))]
     schema = LEAK_SCHEMA.format(*kinds)
     result = None
-    for (block,) in sorted(blocks.select("block").distinct().collect()):
+    numbers = sorted(blocks.select("block").distinct().collect())
+    for (block,) in numbers:
         items = blocks.where(F.col("block") == block).select("item_id", "text").toArrow()
         part = _leaks(docs, items, schema, min_tile, min_coverage)
+        if len(numbers) > 1:
+            # Written now, so that the driver holds one block at a time.
+            part = saved(part)
         result = part if result is None else result.unionAll(part)
     return result if result is not None else docs.sparkSession.createDataFrame([], schema)

@@ -32,32 +32,32 @@ def letter_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     follows = (data & 0xC0) == 0x80
     codes = plain[data]
     heads = np.flatnonzero(codes == 255)
-    tail = data[np.minimum(heads + 1, len(data) - 1)] & 0x1F if len(data) else heads
-    # Lead byte 0xC2 starts signs such as no-break spaces and quotes, 0xE2 dashes and symbols.
-    sign = np.isin(data[heads], (0xC2, 0xE2))
+    second = data[np.minimum(heads + 1, len(data) - 1)] if len(data) else heads
+    tail = second & 0x1F
+    # Lead byte 0xC2 starts signs such as no-break spaces and quotes, 0xE2 dashes and symbols, and letters from 0xB0 on.
+    sign = (data[heads] == 0xC2) | ((data[heads] == 0xE2) & (second < 0xB0))
     codes[heads] = np.where(sign, 0, 27 + (tail.astype(np.int64) + 7 * (data[heads] & 0x1C)) % (SYMBOLS - 27))
     keep = ~follows
     places = np.r_[0, np.cumsum(keep)]
     return codes[keep], places[offsets]
 
 
-def gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct letter n-grams of each text: text number, n-gram number, count; and which texts have a letter."""
+def gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct letter n-grams of each text: text number, n-gram number and count."""
     codes, offsets = letter_codes(texts)
-    lettered = np.diff(np.r_[0, np.cumsum(codes > 0)][offsets]) > 0
     # A run of gaps counts as one, and every text starts and ends with a gap.
     owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] > 0) | (codes[:-1] > 0) | (owner[1:] != owner[:-1])
     codes, owner = codes[keep].astype(np.int64), owner[keep]
     if len(codes) < N_GRAM:
-        return *(np.zeros(0, np.int64) for _ in range(3)), lettered
+        return tuple(np.zeros(0, np.int64) for _ in range(3))
     grams = np.zeros(len(codes) - N_GRAM + 1, np.int64)
     for i in range(N_GRAM):
         grams = grams * SYMBOLS + codes[i : len(codes) - N_GRAM + 1 + i]
     whole = owner[: len(grams)] == owner[N_GRAM - 1 :]
     keys, counts = np.unique(owner[: len(grams)][whole] * SYMBOLS**N_GRAM + grams[whole], return_counts=True)
-    return keys // SYMBOLS**N_GRAM, keys % SYMBOLS**N_GRAM, counts, lettered
+    return keys // SYMBOLS**N_GRAM, keys % SYMBOLS**N_GRAM, counts
 
 
 def gram_vectors(grams: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
@@ -78,14 +78,14 @@ class LanguageProfiles:
     products: np.ndarray
     dimensions: int
 
-    def compare(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The closest language's number, its cosine, and whether the text has a letter."""
-        owner, grams, counts, lettered = gram_counts(texts)
+    def compare(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The closest language's number and its cosine."""
+        owner, grams, counts = gram_counts(texts)
         dots = np.stack([np.bincount(owner, counts * row[grams], len(texts)) for row in self.products], axis=1)
         # Distinct n-gram vectors are nearly orthogonal, so their bundle's length follows from the counts.
         length = np.sqrt(self.dimensions * np.bincount(owner, counts.astype(float) ** 2, len(texts)))
         best = dots.argmax(axis=1)
-        return best, np.clip(dots[np.arange(len(best)), best] / np.maximum(length, 1), 0, 1), lettered
+        return best, np.clip(dots[np.arange(len(best)), best] / np.maximum(length, 1), 0, 1)
 
 
 def learn_languages(docs: DataFrame, dimensions: int = 4096, seed: int = 11) -> LanguageProfiles:
@@ -98,7 +98,7 @@ def learn_languages(docs: DataFrame, dimensions: int = 4096, seed: int = 11) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
         for chunk in text_chunks(batches):
-            owner, grams, counts, _ = gram_counts(chunk.column("text"))
+            owner, grams, counts = gram_counts(chunk.column("text"))
             names = chunk.column("lang").to_pylist()
             for name in set(names):
                 own = np.array([n == name for n in names])[owner]
@@ -136,18 +136,20 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, *keep: Colum
     """
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(profiles)
-    rows = docs.select("doc_id", *keep, "text")
-    names = rows.columns[:-1]
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    rows = docs.select("doc_id", *keep, lettered.alias("lettered"), "text")
+    names = rows.columns[:-2]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             if model.value.languages:
-                best, score, lettered = model.value.compare(chunk.column("text"))
+                best, score = model.value.compare(chunk.column("text"))
+                lettered = chunk.column("lettered").to_numpy(zero_copy_only=False)
             else:
                 best = score = lettered = np.zeros(chunk.num_rows, int)
             found = [model.value.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered, strict=True)]
             columns = [*(chunk.column(n) for n in names), pa.array(found, pa.string()), pa.array(np.where(lettered, score, 0.0).astype(float))]
             yield pa.RecordBatch.from_arrays(columns, names=[*names, "lang_pred", "score"])
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1])
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-2])
     return rows.mapInArrow(predict, f"{kept}, lang_pred string, score double")

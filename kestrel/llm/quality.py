@@ -15,8 +15,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
-from kestrel.llm.labelled import labelled_sample, quoted_fields
+from kestrel.llm.labelled import labelled_sample
 from kestrel.llm.tokens import byte_table, span_hashes, text_chunks, word_spans
 
 PASSAGE_WORDS = 64
@@ -178,4 +179,4 @@ def score_quality(docs: DataFrame, model: QualityModel, *keep: Column | str) ->
             scores = shared.value.score(chunk.column("text")).astype(np.float64)
             yield pa.RecordBatch.from_arrays([*(chunk.column(n) for n in names), pa.array(scores)], names=[*names, "score"])
 
-    return rows.mapInArrow(score, f"{quoted_fields(rows.drop('text'))}, score double")
+    return rows.mapInArrow(score, StructType(rows.schema.fields[:-1]).add("score", "double"))

@@ -177,6 +177,22 @@ def test_languages_of_unseen_texts(spark, empty):
     assert language.identify_languages(held, language.learn_languages(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_only_letters_of_any_script_make_a_language(spark):
+    texts = ["🙂🙂", "。、", "12 × 3 ÷ 4", "ⴰⵣⵓⵍ", "ⴰ", "ж 7", None, ""]
+    held = spark.createDataFrame([(i, t, "aa") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    profiles = language.learn_languages(held)
+    got = {r.doc_id: r.lang_pred for r in language.identify_languages(held, profiles).collect()}
+    assert got == {i: "aa" if i in (3, 4, 5) else "und" for i in range(8)}
+
+
+def test_benchmark_is_searched_for_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 60)
+    texts = [" ".join(f"{i}x{j}" for j in range(12)) for i in range(9)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    held = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(held, items).collect()) == [(i, i) for i in range(9)]
+
+
 def test_classifiers_on_unseen_labels(spark, empty):
     rng = random.Random(6)
     made = []
