@@ -162,11 +162,13 @@ def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("documents"))
     rank = F.row_number().over(Window.partitionBy("id").orderBy("documents", "shingle"))
     needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    rare = shingles.join(counts, "shingle").withColumn("rank", rank).where(F.col("rank") <= needed).where("documents > 1")
+    rare = shingles.join(counts, "shingle").withColumn("rank", rank).where(F.col("rank") <= needed)
     # Ranks up to HEAD keep the list short, however long the text.
-    first = F.array_sort(F.collect_list(F.when(F.col("rank") <= HEAD, F.struct("rank", "shingle"))))
-    heads = rare.groupBy("id").agg(F.transform(first, lambda s: s["shingle"]).alias("head"))
-    return rare.join(heads, "id").select("id", "component", "shingle", "n", (F.col("n") - F.col("rank") + 1).alias("left"), "head")
+    ahead = F.when((F.col("documents") > 1) & (F.col("rank") <= HEAD), F.col("shingle"))
+    whole = Window.partitionBy("id").orderBy("documents", "shingle").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rare.withColumn("head", F.collect_list(ahead).over(whole)).where("documents > 1").select(
+        "id", "component", "shingle", "n", (F.col("n") - F.col("rank") + 1).alias("left"), "head"
+    )
 
 
 def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, trees: int, node_pairs: int, max_depth: int) -> DataFrame:
@@ -186,6 +188,8 @@ def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, tre
     known = full_sets(docs.join(wanted.withColumnRenamed("id", "doc_id"), "doc_id"), size)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = known.repartition(parts, "id").persist(StorageLevel.DISK_ONLY)
+    # Joins use the partitioning of a cached table only once it is filled.
+    known.count()
     links = None
     for depth in range(max_depth + 1):
         tasks = task_count(members)
