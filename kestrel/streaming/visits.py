@@ -1,4 +1,4 @@
-"""Visits and hourly traffic of an arriving track log, with state that is forgotten once nothing can change it.
+"""Visits, orders and hourly traffic of an arriving track log, with state that is forgotten once nothing can change it.
 
 Files are named ``track/yyyy-MM-dd/HH/...`` by the hour in which they arrive, and
 come in that order. A line is late if its time is more than :data:`LATE_HOURS` before
@@ -41,12 +41,12 @@ def _moment(seconds: str) -> Column:
 
 
 def dated_lines(lines: DataFrame) -> DataFrame:
-    """Valid lines with a real time: src_file, line, url, guid, ``at`` (seconds), ``arrived`` and ``late``.
+    """Valid lines with a real time: src_file, line, some of its fields, ``at`` (seconds), ``arrived`` and ``late``.
 
     ``arrived`` is null, and the line never late, in files that are named otherwise.
     """
     fields = tab_fields("line")
-    parts = {name: F.get("_f", TRACK_LOG_LAYOUT[name]).alias(name) for name in ("url", "guid")}
+    parts = {name: F.get("_f", TRACK_LOG_LAYOUT[name]).alias(name) for name in ("url", "guid", "session_id", "order_code")}
     hour = F.regexp_extract("src_file", r"^track/([0-9]{4}-[0-9]{2}-[0-9]{2}/[0-9]{2})/", 1)
     valid = lines.select("src_file", "line", fields.alias("_f")).where(has_text_or_false("line") & (F.size("_f") > 20))
     timed = valid.select(
@@ -169,3 +169,56 @@ def read_visits(spark: SparkSession, output: str) -> DataFrame:
     latest = changes.groupBy("visitor", "started").agg(F.max(F.struct("batch_id", "ended", "views", "pages")).alias("last"))
     kept = latest.where("last.views > 0").select("visitor", "started", "last.*")
     return kept.select("visitor", _moment("started").alias("started"), _moment("ended").alias("ended"), "views", "pages")
+
+
+def order_views_stream(lines: DataFrame, output: str, checkpoint: str, within: int = HOUR, **trigger) -> StreamingQuery:
+    """For each order, the session's last view before it, at most ``within`` seconds earlier.
+
+    Views and orders of a session may arrive in any order. Both are kept in the state
+    until no line that arrives on time can match them; each batch writes the orders
+    whose time or view it changed, for :func:`read_order_views`.
+    """
+
+    def match(views: set[tuple[int, str]], ordered: int) -> tuple[int | None, str | None]:
+        before = [(-at, url) for at, url in views if ordered - within <= at < ordered]
+        at, url = min(before, default=(None, None))
+        return (None if at is None else -at), url
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        views_before, before = json.loads(state.get[0]) if state.exists else ([], {})
+        views, orders = {(at, url) for at, url in views_before}, {code: ordered for code, (ordered, *_) in before.items()}
+        for batch in batches:
+            for at, url, code in zip(batch["at"].tolist(), batch["url"], batch["order_code"], strict=True):
+                views.add((at, url))
+                if code.strip(" \t\n\x0b\f\r"):
+                    orders[code] = min(at, orders.get(code, at))
+        matched = {code: [ordered, *match(views, ordered)] for code, ordered in orders.items()}
+        changed = [(key[0], code, *found) for code, found in matched.items() if before.get(code) != found]
+        closed = state.getCurrentWatermarkMs() // 1000 - LATE_HOURS * HOUR
+        kept = {code: found for code, found in matched.items() if found[0] >= closed}
+        newest = max(at for at, _ in views)
+        state.update((json.dumps([sorted(v for v in views if v[0] >= closed - within), kept]),))
+        _forget_after(state, newest + within)
+        rows = pd.DataFrame(changed, columns=["session", "order_code", "ordered_at", "viewed_at", "url"])
+        yield rows.astype({"ordered_at": "int64", "viewed_at": "Int64"})
+
+    views = dated_lines(lines).where(~F.col("late") & has_text("url") & has_text("session_id"))
+    changes = views.select("session_id", "url", "order_code", "at", "arrived").groupBy("session_id").applyInPandasWithState(
+        update, ORDER_SCHEMA, "kept string", "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return per_batch(changes, lambda batch, _: batch, output, checkpoint, **trigger)
+
+
+ORDER_SCHEMA = "session string, order_code string, ordered_at long, viewed_at long, url string"
+
+
+def read_order_views(spark: SparkSession, output: str) -> DataFrame:
+    """``(session, order_code, ordered_at, viewed_at, url)``: each order once, with its earliest time."""
+    changes = spark.read.schema(f"{ORDER_SCHEMA}, batch_id long").parquet(output)
+    # An order's time can only move back, so its earliest row counts, as the last batch left it.
+    best = F.max(F.struct((-F.col("ordered_at")).alias("earliest"), "batch_id", "ordered_at", "viewed_at", "url")).alias("best")
+    latest = changes.groupBy("session", "order_code").agg(best).select("session", "order_code", "best.*")
+    return latest.select("session", "order_code", _moment("ordered_at").alias("ordered_at"), _moment("viewed_at").alias("viewed_at"), "url")

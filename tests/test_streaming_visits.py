@@ -78,3 +78,41 @@ def test_streams_match_grouping_all_lines(spark, arrivals, scratch_dir, per_batc
             groups[-1].append((at, url))
         want |= {(guid, g[0][0], g[-1][0], len(g), len({u for _, u in g})) for g in groups}
     assert {tuple(r) for r in visits.read_visits(spark, paths[3]).collect()} == want
+
+
+def test_orders_find_the_view_before_them(spark, scratch_dir):
+    rng, files = random.Random(6), {}
+    for i, hour in enumerate((0, 0, 1, 2, 2, 40, 41, 110, 111)):
+        arrived = ZERO + dt.timedelta(hours=hour)
+        delays = [rng.choice([-50, -20, 5, 30, 70, 49 * 60]) for _ in range(40)]
+        files[f"track/{arrived:%Y-%m-%d/%H}/log-{i:03d}.txt"] = [
+            (arrived - dt.timedelta(minutes=delay), rng.choice("st"), rng.choice(["/x", "/y", "/z"]), rng.choice(["", "", "", " ", f"o{i // 2}", "o9"]))
+            for delay in delays
+        ]
+    folder = Files(os.path.join(scratch_dir, "in"))
+    out, checkpoint = (os.path.join(scratch_dir, name) for name in ("out", "ck"))
+    names = list(files)
+    for part in (names[:5], names[5:]):
+        for name in part:
+            folder.add(name, [_order_line(*view) for view in files[name]])
+        visits.order_views_stream(sources.stream_files(spark, folder.root, 2), out, checkpoint).awaitTermination()
+    views, orders = defaultdict(set), {}
+    for name, rows in files.items():
+        for at, session, url, code in rows:
+            if not _is_late(name, at):
+                views[session].add((at, url))
+                if code.strip():
+                    orders[session, code] = min(at, orders.get((session, code), at))
+    want = set()
+    for (session, code), at in orders.items():
+        before = [v for v in views[session] if at - dt.timedelta(hours=1) <= v[0] < at]
+        latest = max((v[0] for v in before), default=None)
+        want.add((session, code, at, latest, min((u for t, u in before if t == latest), default=None)))
+    assert {tuple(r) for r in visits.read_order_views(spark, out).collect()} == want
+    assert any(r[4] for r in want) and any(r[4] is None for r in want)
+
+
+def _order_line(at, session, url, code):
+    fields = _line(at, "g", url).split("\t")
+    fields[10], fields[16] = session, code
+    return "\t".join(fields)
