@@ -89,3 +89,17 @@ def visitors_by_period(sketches: DataFrame) -> DataFrame:
     periods = F.array(*[F.struct(F.lit(name).alias("period"), first.alias("first_day")) for name, first in starts.items()])
     merged = sketches.select("visitors", F.inline(periods)).groupBy("period", "first_day").agg(F.hll_union_agg("visitors").alias("visitors"))
     return merged.select("period", "first_day", F.hll_sketch_estimate("visitors").alias("visitors"))
+
+
+def visitor_retention(log: DataFrame) -> DataFrame:
+    """How many of each week's new visitors come back later, from parsed lines ``(day, guid)``.
+
+    Returns ``(first_week, weeks_later, visitors, share)``; weeks start on Monday. A visitor is
+    reduced to the set of weeks they came in before anything is shuffled.
+    """
+    dated = log.select("guid", F.trunc(to_day("day"), "week").alias("week")).where(has_text("guid") & F.col("week").isNotNull())
+    visitors = dated.groupBy("guid").agg(F.min("week").alias("first_week"), F.collect_set("week").alias("weeks"))
+    later = (F.date_diff("week", "first_week") / 7).cast("int").alias("weeks_later")
+    returns = visitors.select("first_week", F.explode("weeks").alias("week")).groupBy("first_week", later).agg(F.count("*").alias("visitors"))
+    new = F.max(F.when(F.col("weeks_later") == 0, F.col("visitors"))).over(Window.partitionBy("first_week"))
+    return returns.withColumn("share", F.col("visitors") / new)

@@ -26,3 +26,8 @@ def visitors_by_period(spark: SparkSession, data_dir: str, sketch_path: str | No
     log = parse_track_log(track_lines(spark, data_dir), keep=("guid",))
     visits.daily_visitor_sketches(log).write.parquet(path)
     return visits.visitors_by_period(spark.read.parquet(path))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new visitors come back in the weeks after."""
+    return visits.visitor_retention(parse_track_log(track_lines(spark, data_dir), keep=("guid",)))
