@@ -113,3 +113,22 @@ def ranking_measures(liked: DataFrame, listed: DataFrame, length: int) -> DataFr
     measures = {f"precision_{i}": precision[i] for i in (1, 3, 5)} | {"map": precision_sum / F.col("size"), "ndcg": gain / best}
     averages = [F.coalesce(F.avg(value), F.lit(0.0)).alias(name) for name, value in measures.items()]
     return per_user.agg(F.count("*").alias("users"), *averages)
+
+
+def also_liked(likes: DataFrame, k: int) -> DataFrame:
+    """For every product the ``k`` others that most of the same users like, from ``(user_id, product_id)``.
+
+    Returns ``(product_id, rank, other_id, common, share)``, where ``share`` is the part of the
+    product's users who like the other one too. Equal numbers go to the smaller id, and
+    products without a user in common are not listed. Each pair is counted once, in the
+    order of its ids, within each task first; the likes of a very busy user are split
+    over tasks by adaptive execution.
+    """
+    liked = likes.select("user_id", "product_id").distinct()
+    other = liked.select("user_id", F.col("product_id").alias("other_id"))
+    pairs = liked.join(other, "user_id").where("product_id < other_id").groupBy("product_id", "other_id").agg(F.count("*").alias("common"))
+    both = F.array(F.struct("product_id", "other_id"), F.struct(F.col("other_id").alias("product_id"), F.col("product_id").alias("other_id")))
+    rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("common"), "other_id"))
+    best = pairs.select("common", F.inline(both)).withColumn("rank", rank).where(F.col("rank") <= k)
+    users = liked.groupBy("product_id").agg(F.count("*").alias("users"))
+    return best.join(users, "product_id").select("product_id", "rank", "other_id", "common", (F.col("common") / F.col("users")).alias("share"))

@@ -13,6 +13,7 @@ JOBS = {
     "product_rating_summary": jobs.product_rating_summary,
     "rating_regression_metrics": jobs.rating_regression_metrics,
     "recommendation_ranking_metrics": jobs.recommendation_ranking_metrics,
+    "also_liked_products": jobs.also_liked_products,
 }
 
 
