@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 from kestrel.functions.vectors import to_array
 
 
+# Column metadata declaring a label as a category with two values, so a
+# classifier is two-class even when its training rows hold only one of them.
+BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
+
+
+def binary_label(col: str = "label"):
+    return F.col(col).cast("double").alias("label", metadata=BINARY_LABEL)
+
+
 def accuracy_report(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> dict:
     """Accuracy and majority-class share in one pass over a prediction table."""
     by_label = predictions.groupBy(label).agg(

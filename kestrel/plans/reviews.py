@@ -110,15 +110,6 @@ def review_word_synonyms(
     return near.select(rank.alias("rank"), "word", F.col("similarity").cast("double"))
 
 
-# Column metadata declaring the spam label as a category with two values, so a
-# classifier is two-class even when a training fold holds only one of them.
-BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
-
-
-def binary_label(col: str = "label"):
-    return F.col(col).cast("double").alias("label", metadata=BINARY_LABEL)
-
-
 def labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews with a label and a text."""
     return reviews(spark, data_dir).where(F.col("label").isNotNull() & F.col("text").isNotNull())
@@ -167,7 +158,7 @@ def text_classifier_pipeline(num_features: int = 262144, reg: float = 0.001, max
 
 def review_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spam probability and prediction for every review, from a pipeline fitted on labelled ones."""
-    train = labelled_reviews(spark, data_dir).select("text", binary_label())
+    train = labelled_reviews(spark, data_dir).select("text", models.binary_label())
     model = text_classifier_pipeline().fit(train)
     scored = model.transform(reviews(spark, data_dir).where(F.col("text").isNotNull()).select("review_id", "text"))
     return scored.select(
@@ -182,7 +173,7 @@ def review_cross_validation(spark: SparkSession, data_dir: str, folds: int = 2)
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-    rows = labelled_reviews(spark, data_dir).select("review_id", "text", binary_label())
+    rows = labelled_reviews(spark, data_dir).select("review_id", "text", models.binary_label())
     weights = {str(i): 1.0 for i in range(folds)}
     with_folds = sampling.split_by_weights(rows, weights, SEED, "fold").withColumn(
         "fold", F.col("fold").cast("int")
