@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,82 +27,147 @@ def _token_table() -> np.ndarray:
     return byte_table(lower=True, separators=SEPARATORS + string.punctuation.encode())
 
 
-def tile(item_at: np.ndarray, text_at: np.ndarray, seed: int, n_item: int) -> tuple[int, int]:
-    """Greedy string tiling of one item with one text, from the places where seeds of `seed` tokens agree.
+def _free_runs(words: np.ndarray, free: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of `size` free tokens start, and their hashes."""
+    taken = np.r_[0, np.cumsum(~free)]
+    starts = np.flatnonzero(taken[size:] == taken[:-size]) if len(words) >= size else np.zeros(0, int)
+    return starts, rolling_hashes(words, size)[starts]
 
-    Marks the longest match of tokens that no tile holds yet, again and again,
-    until no match of `seed` tokens is left. Returns the item's tokens in tiles
-    and the number of tiles.
+
+def tile(item: np.ndarray, text: np.ndarray, free: np.ndarray, seed: int) -> tuple[int, int]:
+    """Greedy string tiling of an item with the `free` tokens of a text.
+
+    Marks the longest match of tokens that no tile holds yet, again and again, until
+    no match of `seed` tokens is left; of equally long ones, the first in the
+    item, then the first in the text. Returns the item's tokens in tiles and the number
+    of tiles. Matches are looked for by length, with running Karp-Rabin hashes, so
+    memory follows the tokens even where both sides repeat one word.
     """
-    covered, tiles = 0, 0
-    order = np.lexsort((item_at, text_at - item_at))
-    item_at, text_at = item_at[order], text_at[order]
-    while len(item_at):
-        step = np.ones(len(item_at), bool)
-        step[1:] = (np.diff(item_at) != 1) | (np.diff(text_at) != 1)
-        heads = np.flatnonzero(step)
-        lengths = np.diff(np.r_[heads, len(item_at)])
-        best = int(np.argmax(lengths))
-        a, b, size = item_at[heads[best]], text_at[heads[best]], lengths[best] + seed - 1
-        covered, tiles = covered + int(size), tiles + 1
-        free = ((item_at + seed <= a) | (item_at >= a + size)) & ((text_at + seed <= b) | (text_at >= b + size))
-        item_at, text_at = item_at[free], text_at[free]
-    return min(covered, n_item), tiles
+    own, free = np.ones(len(item), bool), free.copy()
+    tiles, longest = 0, len(item)
+
+    def shared(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        starts, hashes = _free_runs(item, own, size)
+        places, known = _free_runs(text, free, size)
+        both = np.isin(hashes, known)
+        return starts[both], hashes[both], places, known
+
+    while longest >= seed:
+        low, high, matches = seed, longest, shared(longest)
+        if not len(matches[0]):
+            # A match holds shorter ones, so the greatest length is found by halving.
+            high, matches = longest - 1, None
+            while low <= high:
+                middle = (low + high + 1) // 2
+                found = shared(middle)
+                if len(found[0]):
+                    low, matches = middle + 1, found
+                    longest = middle
+                else:
+                    high = middle - 1
+            if matches is None:
+                break
+        starts, hashes, places, known = matches
+        order = np.argsort(known, kind="stable")
+        places, known = places[order], known[order]
+        end = 0
+        for start, value in zip(starts.tolist(), hashes, strict=True):
+            if start < end:
+                continue
+            at, last = np.searchsorted(known, value, "left"), np.searchsorted(known, value, "right")
+            while at < last:
+                taken = np.flatnonzero(~free[places[at] : places[at] + longest])
+                if not len(taken):
+                    end = start + longest
+                    own[start:end] = free[places[at] : places[at] + longest] = False
+                    tiles += 1
+                    break
+                at += np.searchsorted(places[at:last], places[at] + taken[-1] + 1)
+        longest -= 1
+    return int((~own).sum()), tiles
 
 
 class _Seeds:
     """Seeds of a block of items that share one seed length, sorted by hash."""
 
-    def __init__(self, hashes: np.ndarray, items: np.ndarray, places: np.ndarray):
+    def __init__(self, hashes: np.ndarray, items: np.ndarray):
         order = np.argsort(hashes, kind="stable")
-        self.hashes, self.items, self.places = hashes[order], items[order], places[order]
+        self.hashes, self.items = hashes[order], items[order]
         self.quick = np.zeros(1 << QUICK_BITS, bool)
         self.quick[self.hashes >> np.uint64(64 - QUICK_BITS)] = True
 
-    def join(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of equal seeds: index into `hashes`, index into the items' seeds."""
+    def known(self, hashes: np.ndarray) -> np.ndarray:
+        """Indexes of the hashes that are seeds of some item."""
         at = np.flatnonzero(self.quick[hashes >> np.uint64(64 - QUICK_BITS)])
-        low = np.searchsorted(self.hashes, hashes[at], "left")
-        count = np.searchsorted(self.hashes, hashes[at], "right") - low
-        ends = np.cumsum(count)
-        inner = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - count, count)
-        return np.repeat(at, count), np.repeat(low, count) + inner
+        place = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+        return at[self.hashes[place] == hashes[at]]
 
-
-def _item_seeds(texts: pa.Array, min_tile: int) -> tuple[dict[int, _Seeds], np.ndarray]:
-    """The items' seeds by seed length, and each item's number of tokens."""
-    words, first = word_hashes(texts, _token_table())
-    sizes = np.diff(first)
-    seeds = {}
-    for seed in sorted({min(min_tile, int(n)) for n in sizes if n}):
-        starts = np.flatnonzero(runs_within(first, seed))
-        items = np.searchsorted(first, starts, "right") - 1
-        own = np.minimum(sizes[items], min_tile) == seed
-        starts, items = starts[own], items[own]
-        seeds[seed] = _Seeds(rolling_hashes(words, seed)[starts], items, starts - first[items])
-    return seeds, sizes
+    def matches(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items that hold one of the distinct `hashes`, and in how many places."""
+        low = np.searchsorted(self.hashes, hashes, "left")
+        count = np.searchsorted(self.hashes, hashes, "right") - low
+        ends = np.cumsum(count)
+        return np.unique(self.items[np.repeat(low - ends + count, count) + np.arange(ends[-1])], return_counts=True)
+
+
+@dataclass(frozen=True)
+class _Items:
+    """Hashed tokens of a block of items, where each item's start, and their seeds by length."""
+
+    words: np.ndarray
+    first: np.ndarray
+    seeds: dict[int, _Seeds]
+
+    @classmethod
+    def of(cls, texts: pa.Array, min_tile: int) -> _Items:
+        words, first = word_hashes(texts, _token_table())
+        sizes, seeds = np.diff(first), {}
+        for seed in sorted({min(min_tile, int(n)) for n in sizes if n}):
+            starts = np.flatnonzero(runs_within(first, seed))
+            items = np.searchsorted(first, starts, "right") - 1
+            own = np.minimum(sizes[items], min_tile) == seed
+            seeds[seed] = _Seeds(rolling_hashes(words, seed)[starts[own]], items[own])
+        return cls(words, first, seeds)
+
+    def held_by(self, text: np.ndarray, places: np.ndarray, hashes: np.ndarray, seed: int, min_coverage: float) -> Iterator[tuple]:
+        """Items of which a text holds enough, from the places and hashes of its known seeds."""
+        items, counts = self.seeds[seed].matches(np.unique(hashes))
+        sizes = np.diff(self.first)[items]
+        # A place with a known seed covers no more than the seed.
+        for item, size in zip(*(x[counts * seed >= min_coverage * sizes].tolist() for x in (items, sizes)), strict=True):
+            own = self.words[self.first[item] : self.first[item] + size]
+            at = places[np.isin(hashes, rolling_hashes(own, seed))]
+            edges = np.zeros(len(text) + 2, np.int64)
+            np.add.at(edges, at, 1)
+            np.add.at(edges, at + seed, -1)
+            free = np.cumsum(edges)[:-1] > 0
+            # One token after each stretch stays, to keep stretches apart.
+            near = np.flatnonzero(free[:-1] | np.r_[False, free[:-2]])
+            covered, tiles = tile(own, text[near], free[near], seed)
+            if covered >= min_coverage * size:
+                yield item, covered / size, size, tiles
 
 
 def _leaks(docs: DataFrame, items: pa.Table, schema: str, min_tile: int, min_coverage: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, sizes = _item_seeds(items["text"].combine_chunks(), min_tile)
+        block = _Items.of(items["text"].combine_chunks(), min_tile)
         table = _token_table()
         for chunk in text_chunks(batches):
             words, first = word_hashes(chunk.column("text"), table)
             rows, found = [], []
-            for seed, known in seeds.items():
+            for seed, seeds in block.seeds.items():
                 starts = np.flatnonzero(runs_within(first, seed))
-                at, match = known.join(rolling_hashes(words, seed)[starts])
-                at = starts[at]
-                texts, owners = np.searchsorted(first, at, "right") - 1, known.items[match]
-                order = np.lexsort((owners, texts))
-                edges = np.flatnonzero((np.diff(texts[order]) != 0) | (np.diff(owners[order]) != 0)) + 1
-                for pair in np.split(order, edges) if len(order) else []:
-                    text, item = int(texts[pair[0]]), int(owners[pair[0]])
-                    covered, tiles = tile(known.places[match[pair]], at[pair] - first[text], seed, int(sizes[item]))
-                    if covered >= min_coverage * sizes[item]:
+                hashes = rolling_hashes(words, seed)[starts]
+                known = seeds.known(hashes)
+                starts, hashes = starts[known], hashes[known]
+                # One text at a time, so that memory is bounded by a text and a block of items.
+                bounds = np.searchsorted(starts, first)
+                for text in np.flatnonzero(np.diff(bounds)).tolist():
+                    own = slice(bounds[text], bounds[text + 1])
+                    tokens = words[first[text] : first[text + 1]]
+                    for leak in block.held_by(tokens, starts[own] - first[text], hashes[own], seed, min_coverage):
                         rows.append(text)
-                        found.append((item, covered / int(sizes[item]), int(sizes[item]), tiles))
+                        found.append(leak)
             item_at, *rest = zip(*found, strict=True) if found else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
                 [
