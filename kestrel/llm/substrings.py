@@ -16,6 +16,8 @@ from kestrel.llm.tokens import byte_table, mix, rolling_hashes, runs_within, tex
 BUCKET_BYTES = 12 << 20
 #: Text bytes whose windows are compared before they are sent.
 LOCAL_BYTES = 8 << 20
+#: Windows that one bucket may hold; more are split by the windows' own hashes.
+BUCKET_WINDOWS = 4 << 20
 
 #: Runs of neighbouring windows: where each starts, its length, and every window's hash.
 #: In rows of kind "seen" the windows are known to be repeats and have no hashes.
@@ -63,33 +65,69 @@ def _repeats(hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.
     return later
 
 
-def window_runs(docs: DataFrame, window: int, buckets: int) -> DataFrame:
-    """Hash every window of `window` words and deal the windows into buckets.
+def _windows(chunk: pa.RecordBatch, table: np.ndarray, window: int, buckets: int) -> tuple[np.ndarray, ...]:
+    """Every window of a chunk: its text, first word in that text, hash and bucket.
 
     The smallest hash of the shorter runs of words inside a window picks its
-    bucket. Equal windows get the same bucket, and neighbours mostly share it, so
-    positions are written once per run. A window that repeats within the chunk
-    is only reported as seen: however common a passage is, a chunk sends it once.
+    bucket, so equal windows get the same one, and neighbours mostly share it.
     """
+    words, first = word_hashes(chunk.column("text"), table)
+    inside = np.flatnonzero(runs_within(first, window))
+    if not len(inside):
+        return (inside,) * 4
     inner = max(1, 2 * window // 5)
+    owner = np.searchsorted(first, inside, "right") - 1
+    anchor = sliding_minimum(mix(rolling_hashes(words, inner)), window - inner + 1)[inside]
+    hashes = mix(rolling_hashes(words, window))[inside]
+    return owner, (inside - first[owner]).astype(np.int32), hashes, (mix(anchor) % np.uint64(buckets)).astype(np.int64)
+
+
+def crowded_buckets(docs: DataFrame, window: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets with more than `BUCKET_WINDOWS` windows, ascending, and in how many parts to split each.
+
+    A passage that a large share of all documents hold, each with other words around it,
+    draws windows of all of them into few buckets. A window counts once a chunk. There
+    is at most one such bucket for every `BUCKET_WINDOWS` words of the corpus.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = byte_table()
+        for chunk in text_chunks(batches, limit=LOCAL_BYTES):
+            _, _, hashes, bucket = _windows(chunk, table, window, buckets)
+            held = np.unique(bucket[np.unique(hashes, return_index=True)[1]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in held], names=["bucket", "windows"])
+
+    counts = docs.select("text").mapInArrow(count, "bucket long, windows long").groupBy("bucket").agg(F.sum("windows").alias("windows"))
+    crowded = counts.where(F.col("windows") > BUCKET_WINDOWS).orderBy("bucket").toArrow()
+    return crowded["bucket"].to_numpy(), 1 + 2 * crowded["windows"].to_numpy() // BUCKET_WINDOWS
+
+
+def window_runs(docs: DataFrame, window: int, buckets: int) -> DataFrame:
+    """Hash every window of `window` words and deal the windows into buckets.
+
+    Equal windows meet in one bucket, and positions are written once per run of
+    neighbours in the same one. Crowded buckets are split further, by the hash of
+    the whole window. A window that repeats within the chunk is only reported as
+    seen: however common a passage is, a chunk sends it once.
+    """
+    crowded, parts = crowded_buckets(docs, window, buckets)
+    split = docs.sparkSession.sparkContext.broadcast((crowded, parts, buckets + np.cumsum(parts) - parts))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = byte_table()
+        crowded, parts, new = split.value
         for number, chunk in enumerate(text_chunks(batches, limit=LOCAL_BYTES)):
-            words, first = word_hashes(chunk.column("text"), table)
-            inside = np.flatnonzero(runs_within(first, window))
-            if not len(inside):
+            owner, starts, hashes, bucket = _windows(chunk, table, window, buckets)
+            if not len(owner):
                 continue
-            owner = np.searchsorted(first, inside, "right") - 1
-            hashes = mix(rolling_hashes(words, window))[inside]
-            anchor = sliding_minimum(mix(rolling_hashes(words, inner)), window - inner + 1)[inside]
             doc_ids = chunk.column("doc_id").to_numpy(zero_copy_only=False)[owner]
-            starts = (inside - first[owner]).astype(np.int32)
             later = _repeats(hashes, doc_ids, starts)
-            bucket = (mix(anchor) % np.uint64(buckets)).astype(np.int64)
+            if len(crowded):
+                at = np.minimum(np.searchsorted(crowded, bucket), len(crowded) - 1)
+                bucket = np.where(crowded[at] == bucket, new[at] + (hashes % parts[at].astype(np.uint64)).astype(np.int64), bucket)
             # Seen windows pass through any bucket; the chunk's number spreads them.
             bucket[later] = (number * 7919 + int(doc_ids[0])) % buckets
-            place = np.arange(len(inside)) - starts
+            place = np.arange(len(owner)) - starts
             heads, lengths = _runs(bucket, later, owner, place)
             order = np.lexsort((heads, later[heads], bucket[heads]))
             heads, lengths = heads[order], lengths[order]

@@ -83,6 +83,20 @@ def test_repeated_passages_match_brute_force(docs, rows, empty):
     assert substrings.drop_repeated_passages(empty).count() == 0
 
 
+def test_crowded_buckets_are_split_without_losing_repeats(spark, docs, monkeypatch):
+    whole = sorted(map(tuple, substrings.drop_repeated_passages(docs).collect()))
+    monkeypatch.setattr(substrings, "BUCKET_WINDOWS", 40)
+    assert sorted(map(tuple, substrings.drop_repeated_passages(docs).collect())) == whole
+    # A passage that all hold, each with words of its own around it.
+    rng = random.Random(11)
+    passage = words(rng, 30)
+    texts = [(i, f"{words(rng, 19, 10**9)} {passage} {words(rng, 19, 10**9)}") for i in range(300)]
+    held = spark.createDataFrame(texts, "doc_id long, text string")
+    dealt = substrings.window_runs(held, 20, 1).where("not seen").groupBy("bucket").agg(F.sum(F.octet_length("hashes") / 8).alias("windows"))
+    sizes = [r.windows for r in dealt.collect()]
+    assert max(sizes) < 5 * 40 and sum(sizes) > 10_000
+
+
 def test_near_copies_match_brute_force(docs, rows, empty):
     sets = {}
     for doc_id, text, *_ in rows:
