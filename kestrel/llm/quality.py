@@ -125,9 +125,17 @@ def _gradients(w: dict[str, np.ndarray], x: np.ndarray, bounds: np.ndarray, labe
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 6000, hidden: int = 16, rounds: int = 300, rate: float = 0.02, decay: float = 1e-4, seed: int = 5
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 6000,
+    max_bytes: int = 64 << 10,
+    hidden: int = 16,
+    rounds: int = 300,
+    rate: float = 0.02,
+    decay: float = 1e-4,
+    seed: int = 5,
 ) -> QualityModel:
-    """Learn `labels.quality` from at most `max_rows` labelled documents.
+    """Learn `labels.quality` from at most `max_rows` labelled documents of up to `max_bytes` each.
 
     Passages are described in Spark; the driver gets their features only. With
     no labelled row at all, every document scores 0.5.
@@ -139,7 +147,7 @@ def fit_quality(
             packed = [features[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), chunk.column("label"), pa.array(packed, pa.binary())], names=["doc_id", "label", "features"])
 
-    sample = labelled_sample(docs, labels, "quality", max_rows)
+    sample = labelled_sample(docs, labels, "quality", max_rows, max_bytes)
     kind = sample.schema["doc_id"].dataType.simpleString()
     bags = sample.mapInArrow(describe, f"doc_id {kind}, label double, features binary").orderBy("doc_id", "features").collect()
     draw = np.random.default_rng(seed)

@@ -133,15 +133,17 @@ def toxic_words(tokens: Tokens, labels: np.ndarray, min_contexts: int = 5, min_l
     return words[(n_toxic >= min_contexts) & (lift >= min_lift)]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, rounds: int = 40, rate: float = 0.3, decay: float = 1e-6) -> ToxicityModel:
-    """Learn `labels.toxic` from at most `max_rows` labelled documents.
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 6000, max_bytes: int = 64 << 10, rounds: int = 40, rate: float = 0.3, decay: float = 1e-6
+) -> ToxicityModel:
+    """Learn `labels.toxic` from at most `max_rows` labelled documents of up to `max_bytes` each.
 
     Labels exist for documents only. The words that mark toxic documents label
     the tokens there; the field learns tokens and their order from these labels,
     and a logistic fit on the tagged documents turns marginals into scores. With
     no labelled row at all, every document scores 0.5.
     """
-    sample = labelled_sample(docs, labels, "toxic", max_rows).orderBy("doc_id", "text").toArrow()
+    sample = labelled_sample(docs, labels, "toxic", max_rows, max_bytes).orderBy("doc_id", "text").toArrow()
     weights, moves, bias = np.zeros(2 * SLOTS, np.float32), np.zeros((2, 2)), -4.0
     if not sample.num_rows:
         return ToxicityModel(weights, bias, moves, np.zeros(3))

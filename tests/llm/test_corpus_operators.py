@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm import decontamination, exact, language, lines, mixing, near, quality, secrets, substrings, toxicity
+from kestrel.llm.labelled import labelled_sample
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, key string"
 
@@ -229,3 +230,10 @@ def test_classifiers_on_unseen_labels(spark, empty):
     none = quality.fit_quality(table, labels.limit(0))
     assert quality.score_quality(table, none).where(F.abs(F.col("score") - 0.5) > 1e-6).count() == 0
     assert quality.score_quality(empty, none).count() == 0
+
+
+def test_models_learn_from_a_sample_of_bounded_size(spark):
+    held = spark.createDataFrame([(1, "x" * 100), (2, "é" * 51), (3, None), (4, "y"), (5, "z")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(5)], "doc_id long, toxic int")
+    assert {r.doc_id for r in labelled_sample(held, labels, "toxic", 10, 100).collect()} == {1, 3, 4}
+    assert labelled_sample(held, labels, "toxic", 1, 100).count() <= 1
