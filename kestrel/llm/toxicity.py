@@ -15,6 +15,8 @@ from kestrel.llm.tokens import SEPARATORS, byte_table, mix, span_hashes, text_by
 
 #: Tokens of one chain; longer texts are several chains.
 CHAIN = 64
+#: Tokens that a chain shares with the next one on each side while tagging, so that no span loses its context.
+CONTEXT = 8
 #: Weights for words and for word beginnings.
 SLOTS = 1 << 18
 PREFIX_BYTES = 5
@@ -48,6 +50,23 @@ class Tokens:
         owner = np.repeat(np.arange(len(sizes)), sizes)
         return begin[owner] * CHAIN + np.arange(len(owner)) - self.first[owner], int(begin[-1])
 
+    def overlapping_chains(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """Chains that reach `CONTEXT` tokens into their neighbours.
+
+        Returns the token and the cell of every entry, a mask of the entries that are
+        not context (one for each token, in order), and the number of chains.
+        """
+        sizes, step = np.diff(self.first), CHAIN - 2 * CONTEXT
+        rows = -(-sizes // step)
+        text = np.repeat(np.arange(len(sizes)), rows)
+        number = np.arange(len(text)) - np.repeat(np.cumsum(rows) - rows, rows)
+        begin = np.maximum(number * step - CONTEXT, 0)
+        lengths = np.minimum((number + 1) * step + CONTEXT, sizes[text]) - begin
+        chain = np.repeat(np.arange(len(text)), lengths)
+        within = np.arange(len(chain)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        place = begin[chain] + within
+        return self.first[text[chain]] + place, chain * CHAIN + within, place // step == number[chain], len(text)
+
 
 def _odds(x: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(x, -40, 40))
@@ -93,8 +112,9 @@ class ToxicityModel:
     document: np.ndarray
 
     def tag(self, tokens: Tokens) -> np.ndarray:
-        emission = self.weights[tokens.features[0]] + self.weights[tokens.features[1]] + self.bias
-        return marginals(emission, *tokens.chains(), self.moves)[0]
+        emission = self.weights[tokens.features[0]] + self.weights[tokens.features[1]] + np.float32(self.bias)
+        token, cells, own, n_chains = tokens.overlapping_chains()
+        return marginals(emission[token], cells, n_chains, self.moves)[0][own]
 
     def score(self, tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-_summary(tokens.first, toxic) @ self.document))
@@ -170,9 +190,8 @@ def fit_toxicity(
         moves = moves - rate * move_slope / (np.sqrt(move_squares) + 1e-3)
         bias_square += error.sum() ** 2
         bias -= rate * error.sum() / (np.sqrt(bias_square) + 1e-3)
-    emission = weights[tokens.features[0]] + weights[tokens.features[1]] + np.float32(bias)
-    x = _summary(tokens.first, marginals(emission, cells, n_chains, moves)[0])
     document = np.zeros(3)
+    x = _summary(tokens.first, ToxicityModel(weights, bias, moves, document).tag(tokens))
     for _ in range(25):
         p = 1 / (1 + np.exp(-x @ document))
         curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag([1e-3, 0.1, 0.1])

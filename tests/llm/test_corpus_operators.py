@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -232,6 +234,17 @@ def test_classifiers_on_unseen_labels(spark, empty):
     assert quality.score_quality(empty, none).count() == 0
 
 
+def test_tags_do_not_depend_on_where_chains_end(monkeypatch):
+    rng = np.random.default_rng(3)
+    texts = pa.array([None, "", "one", *(" ".join(f"w{x}" for x in rng.integers(0, 50, n)) for n in (47, 48, 49, 64, 65, 700))])
+    tokens = toxicity.Tokens.of(texts)
+    weights = rng.normal(0, 1, 2 * toxicity.SLOTS).astype(np.float32)
+    model = toxicity.ToxicityModel(weights, -1.0, np.array([[0.5, -1.0], [-0.5, 1.0]]), np.zeros(3))
+    tags = model.tag(tokens)
+    monkeypatch.setattr(toxicity, "CHAIN", 1024)
+    assert len(tags) == tokens.first[-1] and np.abs(tags - model.tag(tokens)).max() < 0.01
+
+
 def test_models_learn_from_a_sample_of_bounded_size(spark):
     held = spark.createDataFrame([(1, "x" * 100), (2, "é" * 51), (3, None), (4, "y"), (5, "z")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(5)], "doc_id long, toxic int")
