@@ -1,33 +1,33 @@
-"""Visits, orders and hourly traffic of an arriving track log, with state that is forgotten once nothing can change it.
+"""Visits, orders and hourly traffic of an arriving track log; what nothing can change any more is forgotten.
 
 Files are named ``track/yyyy-MM-dd/HH/...`` by the hour in which they arrive, and
 come in that order. A line is late if its time is more than :data:`LATE_HOURS` before
-its file's hour. The watermark follows the files' hours, not the lines' times, so a
+its file's hour. What is forgotten follows the files' hours, not the lines' times, so a
 wrong clock on a visitor's machine can't close an hour too early.
+
+Rows that later lines may still change are kept as a table below the checkpoint. Each
+batch merges them with its own lines in one query over all keys, so its cost follows
+the number of lines, however many visitors or sessions they belong to.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.window import Window
 
 from kestrel.functions.text import has_text, has_text_or_false, to_moment
 from kestrel.operators.weblog import TRACK_LOG_LAYOUT, tab_fields
 from kestrel.session import join_path
 from kestrel.streaming.jobs import per_batch
 
-LATE_HOURS = 48
-#: Files of one hour may be spread over batches, so the watermark stays behind by more than that.
-WATERMARK = "2 hours"
-#: Parts that the visitors of an hour are kept in.
-SHARDS = 16
 HOUR = 3600
+LATE_HOURS = 48
+#: Files of one hour may be spread over batches, so rows are kept for longer by more than that.
+SPREAD_HOURS = 2
 EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
@@ -41,7 +41,7 @@ def _moment(seconds: str) -> Column:
 
 
 def dated_lines(lines: DataFrame) -> DataFrame:
-    """Valid lines with a real time: src_file, line, some of its fields, ``at`` (seconds), ``arrived`` and ``late``.
+    """Valid lines with a real time: src_file, line, some of its fields, ``at``, ``arrived`` (both in seconds) and ``late``.
 
     ``arrived`` is null, and the line never late, in files that are named otherwise.
     """
@@ -56,29 +56,32 @@ def dated_lines(lines: DataFrame) -> DataFrame:
         to_moment(F.get("_f", TRACK_LOG_LAYOUT["track_time"])).alias("moment"),
         to_moment(F.concat(F.translate(hour, "/", " "), F.lit(":00:00"))).alias("hour"),
     ).where("moment is not null")
-    seconds = timed.withColumns({"at": _seconds("moment"), "arrived": F.timestamp_seconds(_seconds("hour"))})
-    late = F.coalesce(F.col("at") < F.unix_timestamp("arrived") - LATE_HOURS * HOUR, F.lit(False))
-    return seconds.withColumn("late", late).drop("moment", "hour").withWatermark("arrived", WATERMARK)
+    seconds = timed.withColumns({"at": _seconds("moment"), "arrived": _seconds("hour")})
+    late = F.coalesce(F.col("at") < F.col("arrived") - LATE_HOURS * HOUR, F.lit(False))
+    return seconds.withColumn("late", late).drop("moment", "hour")
 
 
-def _forget_after(state: GroupState, seconds: int) -> None:
-    """Keep state until no line of that time can arrive on time any more."""
-    closed = (seconds + (LATE_HOURS + 1) * HOUR) * 1000
-    state.setTimeoutTimestamp(max(closed, state.getCurrentWatermarkMs() + 1))
+def _merge_kept(
+    batch: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame], schema: str, until: Column, checkpoint: str
+) -> DataFrame:
+    """The lines of a batch merged with the rows that earlier batches left open.
 
-
-def _new_visitors(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """How many visitors a part of an hour has not had before."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    seen = set(json.loads(state.get[0])) if state.exists else set()
-    known = len(seen)
-    for batch in batches:
-        seen.update(batch["guid"])
-    state.update((json.dumps(sorted(seen)),))
-    _forget_after(state, int(key[0]) + HOUR)
-    yield pd.DataFrame({"hour": [int(key[0])], "visitors": [len(seen) - known]})
+    ``merge`` gets both and returns rows of ``schema``, which has an ``arrived``. They are written
+    for the next batch, which takes up those that a line arriving on time may still change:
+    the last such line has the time ``until``. Two folders take turns, so a batch that
+    is repeated after a failure finds what the one before it left.
+    """
+    spark = batch.sparkSession
+    now, last = (join_path(checkpoint, "kept", str(n % 2)) for n in (batch_id, batch_id - 1))
+    if batch_id:
+        kept = spark.read.schema(schema).parquet(last)
+        newest = kept.agg(F.max("arrived")).first()[0]
+        if newest is not None:
+            kept = kept.where(until >= newest - (LATE_HOURS + SPREAD_HOURS) * HOUR)
+    else:
+        kept = spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
+    merge(dated_lines(batch), kept).write.mode("overwrite").parquet(now)
+    return spark.read.schema(schema).parquet(now)
 
 
 def hourly_traffic_stream(lines: DataFrame, output: str, late_output: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -87,26 +90,24 @@ def hourly_traffic_stream(lines: DataFrame, output: str, late_output: str, check
     Every batch writes what it adds to its hours, and :func:`read_hourly_traffic` sums
     that. The visitors of an hour are kept until its last lines could have arrived.
     """
-    dated = dated_lines(lines).withColumn("hour", F.col("at") - F.pmod("at", F.lit(HOUR)))
-    counted = dated.select(
-        "hour",
-        (~F.col("late") & has_text("url")).cast("long").alias("views"),
-        F.lit(0).cast("long").alias("visitors"),
-        F.when(F.col("late"), F.struct("src_file", "line")).alias("late"),
-    )
-    shard = F.pmod(F.xxhash64("guid"), F.lit(SHARDS)).alias("shard")
-    fresh = (
-        dated.where("not late").select("hour", shard, "guid", "arrived").groupBy("hour", "shard")
-        .applyInPandasWithState(_new_visitors, "hour long, visitors long", "seen string", "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    added = fresh.select("hour", F.lit(0).cast("long").alias("views"), "visitors", F.lit(None).cast(counted.schema["late"].dataType).alias("late"))
+    hour = (F.col("at") - F.pmod("at", F.lit(HOUR))).alias("hour")
+    schema = "hour long, guid string, arrived long, known boolean, seen boolean, views long, late long"
+
+    def merge(dated: DataFrame, kept: DataFrame) -> DataFrame:
+        views = (~F.col("late") & has_text("url")).cast("long").alias("views")
+        counted = dated.select(hour, "guid", "arrived", F.lit(False).alias("known"), (~F.col("late")).alias("seen"), views, F.col("late").cast("long").alias("late"))
+        known = kept.where("seen").withColumns({"known": F.lit(True), "views": F.lit(0).cast("long"), "late": F.lit(0).cast("long")})
+        highest, sums = ("arrived", "known", "seen"), ("views", "late")
+        return counted.unionByName(known).groupBy("hour", "guid").agg(*[F.max(c).alias(c) for c in highest], *[F.sum(c).alias(c) for c in sums])
 
     def add_up(batch: DataFrame, batch_id: int) -> DataFrame:
-        aside = batch.where("late is not null").select("hour", "late.*")
+        aside = dated_lines(batch).where("late").select(hour, "src_file", "line")
         aside.write.mode("overwrite").parquet(join_path(late_output, f"batch_id={batch_id}"))
-        return batch.groupBy("hour").agg(F.sum("views").alias("views"), F.sum("visitors").alias("visitors"), F.count("late").alias("late"))
+        merged = _merge_kept(batch, batch_id, merge, schema, F.col("hour") + HOUR, checkpoint)
+        added = merged.groupBy("hour").agg(F.sum("views").alias("views"), F.count_if(F.col("seen") & ~F.col("known")).alias("visitors"), F.sum("late").alias("late"))
+        return added.where("views + visitors + late > 0")
 
-    return per_batch(counted.unionByName(added), add_up, output, checkpoint, **trigger)
+    return per_batch(lines, add_up, output, checkpoint, **trigger)
 
 
 def read_hourly_traffic(spark: SparkSession, output: str) -> DataFrame:
@@ -116,51 +117,40 @@ def read_hourly_traffic(spark: SparkSession, output: str) -> DataFrame:
     return sums.select(_moment("hour").alias("hour"), "views", "visitors", "late")
 
 
-def _join_views(visits: list[list], views: list[tuple[int, str]], pause: int) -> list[list]:
-    """Visits ``[start, end, views, urls]`` with further views added; those no more than a pause apart become one."""
-    merged: list[list] = []
-    for start, end, n, urls in sorted([*visits, *([at, at, 1, [url]] for at, url in views)], key=lambda v: v[:2]):
-        if merged and start <= merged[-1][1] + pause:
-            last = merged[-1]
-            last[1], last[2] = max(last[1], end), last[2] + n
-            last[3].update(urls)
-        else:
-            merged.append([start, end, n, set(urls)])
-    return merged
-
-
 def visits_stream(lines: DataFrame, output: str, checkpoint: str, pause: int = 1800, **trigger) -> StreamingQuery:
     """Group arriving views into visits: a visitor's views no more than ``pause`` seconds apart.
 
     Each batch writes the visits that it changed, and those that a delayed view
     joined to an earlier one with no views, for :func:`read_visits` to leave out. A visit
-    is kept in the state until no view that arrives on time can reach it.
+    is kept until no view that arrives on time can reach it.
     """
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        before = json.loads(state.get[0]) if state.exists else []
-        visits = before
-        for batch in batches:
-            visits = _join_views(visits, list(zip(batch["at"].tolist(), batch["url"].tolist(), strict=True)), pause)
-        old = {start: n for start, _, n, _ in before}
-        changed = [(start, end, n, len(urls)) for start, end, n, urls in visits if old.get(start) != n]
-        gone = [(start, start, 0, 0) for start in old.keys() - {v[0] for v in visits}]
-        closed = state.getCurrentWatermarkMs() // 1000 - LATE_HOURS * HOUR - pause
-        kept = [[start, end, n, sorted(urls)] for start, end, n, urls in visits if end >= closed]
-        state.update((json.dumps(kept),))
-        _forget_after(state, max(v[1] for v in visits) + pause)
-        rows = pd.DataFrame(changed + gone, columns=["started", "ended", "views", "pages"], dtype="int64")
-        rows.insert(0, "visitor", key[0])
-        yield rows
-
-    views = dated_lines(lines).where(~F.col("late") & has_text("url") & has_text("guid")).select("guid", "url", "at", "arrived")
-    changes = views.groupBy("guid").applyInPandasWithState(
-        update, "visitor string, started long, ended long, views long, pages long", "visits string", "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return per_batch(changes, lambda batch, _: batch, output, checkpoint, **trigger)
+    schema = "guid string, started long, ended long, views long, urls array<string>, arrived long, joined array<long>, changed boolean"
+
+    def merge(dated: DataFrame, kept: DataFrame) -> DataFrame:
+        views = dated.where(~F.col("late") & has_text("url") & has_text("guid"))
+        # Views in one span of this length are of one visit; a robot's are combined here, before they are sorted.
+        spans = views.groupBy("guid", F.floor(F.col("at") / (pause + 1)).alias("span")).agg(
+            F.min("at").alias("started"), F.max("at").alias("ended"), F.count("*").alias("views"),
+            F.collect_set("url").alias("urls"), F.max("arrived").alias("arrived"),
+        )
+        parts = spans.drop("span").withColumn("was", F.lit(None).cast("long")).unionByName(kept.drop("joined", "changed").withColumn("was", F.col("started")))
+        by_time = Window.partitionBy("guid").orderBy("started")
+        reached = F.max("ended").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.when(F.col("started") <= reached + pause, 0).otherwise(1)
+        return parts.withColumn("opens", opens).withColumn("visit", F.sum("opens").over(by_time)).groupBy("guid", "visit").agg(
+            F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("views").alias("views"),
+            F.array_distinct(F.flatten(F.collect_list("urls"))).alias("urls"), F.max("arrived").alias("arrived"),
+            F.collect_list("was").alias("joined"), F.max(F.col("was").isNull()).alias("changed"),
+        ).drop("visit")
+
+    def changes(batch: DataFrame, batch_id: int) -> DataFrame:
+        merged = _merge_kept(batch, batch_id, merge, schema, F.col("ended") + pause, checkpoint).where("changed")
+        none = F.lit(0).cast("long")
+        now = F.struct("started", "ended", "views", F.size("urls").cast("long").alias("pages"))
+        gone = F.transform(F.array_remove("joined", F.col("started")), lambda was: F.struct(was.alias("started"), was.alias("ended"), none.alias("views"), none.alias("pages")))
+        return merged.withColumn("rows", F.concat(F.array(now), gone)).select(F.col("guid").alias("visitor"), F.inline("rows"))
+
+    return per_batch(lines, changes, output, checkpoint, **trigger)
 
 
 def read_visits(spark: SparkSession, output: str) -> DataFrame:
@@ -174,42 +164,31 @@ def read_visits(spark: SparkSession, output: str) -> DataFrame:
 def order_views_stream(lines: DataFrame, output: str, checkpoint: str, within: int = HOUR, **trigger) -> StreamingQuery:
     """For each order, the session's last view before it, at most ``within`` seconds earlier.
 
-    Views and orders of a session may arrive in any order. Both are kept in the state
-    until no line that arrives on time can match them; each batch writes the orders
-    whose time or view it changed, for :func:`read_order_views`.
+    Views and orders of a session may arrive in any order. Both are kept until no line
+    that arrives on time can match them; each batch writes the orders whose time or
+    view it may have changed, for :func:`read_order_views`.
     """
-
-    def match(views: set[tuple[int, str]], ordered: int) -> tuple[int | None, str | None]:
-        before = [(-at, url) for at, url in views if ordered - within <= at < ordered]
-        at, url = min(before, default=(None, None))
-        return (None if at is None else -at), url
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        views_before, before = json.loads(state.get[0]) if state.exists else ([], {})
-        views, orders = {(at, url) for at, url in views_before}, {code: ordered for code, (ordered, *_) in before.items()}
-        for batch in batches:
-            for at, url, code in zip(batch["at"].tolist(), batch["url"], batch["order_code"], strict=True):
-                views.add((at, url))
-                if code.strip(" \t\n\x0b\f\r"):
-                    orders[code] = min(at, orders.get(code, at))
-        matched = {code: [ordered, *match(views, ordered)] for code, ordered in orders.items()}
-        changed = [(key[0], code, *found) for code, found in matched.items() if before.get(code) != found]
-        closed = state.getCurrentWatermarkMs() // 1000 - LATE_HOURS * HOUR
-        kept = {code: found for code, found in matched.items() if found[0] >= closed}
-        newest = max(at for at, _ in views)
-        state.update((json.dumps([sorted(v for v in views if v[0] >= closed - within), kept]),))
-        _forget_after(state, newest + within)
-        rows = pd.DataFrame(changed, columns=["session", "order_code", "ordered_at", "viewed_at", "url"])
-        yield rows.astype({"ordered_at": "int64", "viewed_at": "Int64"})
-
-    views = dated_lines(lines).where(~F.col("late") & has_text("url") & has_text("session_id"))
-    changes = views.select("session_id", "url", "order_code", "at", "arrived").groupBy("session_id").applyInPandasWithState(
-        update, ORDER_SCHEMA, "kept string", "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return per_batch(changes, lambda batch, _: batch, output, checkpoint, **trigger)
+    schema = "session string, at long, url string, codes array<string>, arrived long, fresh boolean, before struct<at: long, url: string, fresh: boolean>"
+
+    def merge(dated: DataFrame, kept: DataFrame) -> DataFrame:
+        views = dated.where(~F.col("late") & has_text("url") & has_text("session_id"))
+        codes = F.when(has_text("order_code"), F.array("order_code")).alias("codes")
+        new = views.select(F.col("session_id").alias("session"), "at", "url", codes, "arrived", F.lit(True).alias("fresh"))
+        moments = new.unionByName(kept.drop("before").withColumn("fresh", F.lit(False))).groupBy("session", "at").agg(
+            F.min("url").alias("url"), F.array_distinct(F.flatten(F.collect_list("codes"))).alias("codes"),
+            F.max("arrived").alias("arrived"), F.max("fresh").alias("fresh"),
+        )
+        return moments.withColumn("before", F.lag(F.struct("at", "url", "fresh")).over(Window.partitionBy("session").orderBy("at")))
+
+    def changes(batch: DataFrame, batch_id: int) -> DataFrame:
+        merged = _merge_kept(batch, batch_id, merge, schema, F.col("at") + within, checkpoint)
+        view = F.when(F.col("before.at") >= F.col("at") - within, F.col("before"))
+        changed = F.col("fresh") | F.coalesce("before.fresh", F.lit(False))
+        orders = merged.withColumn("order", F.struct("at", view.alias("view"), changed.alias("changed")))
+        first = orders.select("session", "order", F.explode("codes").alias("order_code")).groupBy("session", "order_code").agg(F.min("order").alias("order")).where("order.changed")
+        return first.select("session", "order_code", F.col("order.at").alias("ordered_at"), F.col("order.view.at").alias("viewed_at"), "order.view.url")
+
+    return per_batch(lines, changes, output, checkpoint, **trigger)
 
 
 ORDER_SCHEMA = "session string, order_code string, ordered_at long, viewed_at long, url string"

@@ -116,3 +116,19 @@ def _order_line(at, session, url, code):
     fields = _line(at, "g", url).split("\t")
     fields[10], fields[16] = session, code
     return "\t".join(fields)
+
+
+def _kept_after_days(spark, scratch_dir, start):
+    """Rows kept by a stream that got a line, one five days later and one an hour after that, in batches of their own."""
+    files = Files(os.path.join(scratch_dir, "in"))
+    for hour in (0, 120, 121):
+        at = ZERO + dt.timedelta(hours=hour)
+        files.add(f"track/{at:%Y-%m-%d/%H}/log-000.txt", [_order_line(at, f"s{hour}", "/x", "o")])
+    start(sources.stream_files(spark, files.root, 1), os.path.join(scratch_dir, "ck")).awaitTermination()
+    return spark.read.parquet(os.path.join(scratch_dir, "ck", "kept", "0"))
+
+
+def test_hourly_traffic_forgets_visitors_of_closed_hours(spark, scratch_dir):
+    out, late = (os.path.join(scratch_dir, name) for name in ("out", "late"))
+    kept = _kept_after_days(spark, scratch_dir, lambda lines, ck: visits.hourly_traffic_stream(lines, out, late, ck))
+    assert kept.select("hour").distinct().count() == kept.count() == 2
