@@ -132,3 +132,8 @@ def test_hourly_traffic_forgets_visitors_of_closed_hours(spark, scratch_dir):
     out, late = (os.path.join(scratch_dir, name) for name in ("out", "late"))
     kept = _kept_after_days(spark, scratch_dir, lambda lines, ck: visits.hourly_traffic_stream(lines, out, late, ck))
     assert kept.select("hour").distinct().count() == kept.count() == 2
+
+
+def test_visits_that_no_view_can_reach_are_forgotten(spark, scratch_dir):
+    kept = _kept_after_days(spark, scratch_dir, lambda lines, ck: visits.visits_stream(lines, os.path.join(scratch_dir, "out"), ck))
+    assert [r.views for r in kept.collect()] == [1, 1]
