@@ -137,3 +137,8 @@ def test_hourly_traffic_forgets_visitors_of_closed_hours(spark, scratch_dir):
 def test_visits_that_no_view_can_reach_are_forgotten(spark, scratch_dir):
     kept = _kept_after_days(spark, scratch_dir, lambda lines, ck: visits.visits_stream(lines, os.path.join(scratch_dir, "out"), ck))
     assert [r.views for r in kept.collect()] == [1, 1]
+
+
+def test_orders_that_no_view_can_match_are_forgotten(spark, scratch_dir):
+    kept = _kept_after_days(spark, scratch_dir, lambda lines, ck: visits.order_views_stream(lines, os.path.join(scratch_dir, "out"), ck))
+    assert {r.session for r in kept.collect()} == {"s120", "s121"}
