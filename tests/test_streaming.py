@@ -178,3 +178,12 @@ def test_file_word_counts_restart_per_file(spark, files, scratch_dir):
     got = sorted((r.src_file, r.word, r["count"]) for r in jobs.read_batches(spark, out).collect())
     assert got == [("r1.txt", "", 2), ("r1.txt", "a", 2), ("r1.txt", "b", 1), ("r1.txt", "c", 1),
                    ("r2.txt", "a", 1), ("r2.txt", "c", 1)]
+
+
+def test_files_of_a_batch_are_looked_up_in_few_tasks(spark, files, scratch_dir):
+    for i in range(70):
+        files.add(f"f{i:02d}.txt", [f"line {i}"])
+    out = os.path.join(scratch_dir, "out")
+    _run(jobs.archive_lines(sources.stream_files(spark, files.root, 70), out, os.path.join(scratch_dir, "ck")))
+    assert int(spark.conf.get(sources.LISTING_CONF)) <= sources.LISTING_TASKS
+    assert sorted(r.line for r in spark.read.parquet(out).collect()) == sorted(f"line {i}" for i in range(70))
