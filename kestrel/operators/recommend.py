@@ -12,6 +12,8 @@ from pyspark.sql.window import Window
 BLOCK = 50_000
 #: Scores that a task holds at once.
 SCORES = 4_000_000
+#: Pairs of products that one task counts, about.
+PAIRS = 1_000_000
 
 
 def _blocked(rows: DataFrame, number: str, own: str, other: str, others: int) -> DataFrame:
@@ -121,12 +123,19 @@ def also_liked(likes: DataFrame, k: int) -> DataFrame:
     Returns ``(product_id, rank, other_id, common, share)``, where ``share`` is the part of the
     product's users who like the other one too. Equal numbers go to the smaller id, and
     products without a user in common are not listed. Each pair is counted once, in the
-    order of its ids, within each task first; the likes of a very busy user are split
-    over tasks by adaptive execution.
+    order of its ids. The number of tasks follows the number of pairs, and the pairs of a
+    very busy user are split over tasks, so the memory of a task stays the same.
     """
     liked = likes.select("user_id", "product_id").distinct()
-    other = liked.select("user_id", F.col("product_id").alias("other_id"))
-    pairs = liked.join(other, "user_id").where("product_id < other_id").groupBy("product_id", "other_id").agg(F.count("*").alias("common"))
+    busy = liked.groupBy("user_id").agg(F.count("*").alias("size")).where("user_id is not null")
+    tasks = 1 + int(busy.agg(F.sum(F.col("size") * F.col("size"))).first()[0] or 0) // (2 * PAIRS)
+    # A busy user's products are dealt to slices, and each slice meets all products of the user.
+    slices = F.ceil(F.col("size") * F.col("size") / PAIRS).cast("int")
+    sliced = liked.join(busy.select("user_id", slices.alias("slices")), "user_id")
+    one = sliced.select("user_id", F.pmod(F.hash("product_id"), F.col("slices")).alias("slice"), "product_id")
+    other = sliced.select("user_id", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("product_id").alias("other_id"))
+    met = one.repartition(tasks, "user_id", "slice").join(other.repartition(tasks, "user_id", "slice"), ["user_id", "slice"]).where("product_id < other_id")
+    pairs = met.select("product_id", "other_id").repartition(tasks, "product_id", "other_id").groupBy("product_id", "other_id").agg(F.count("*").alias("common"))
     both = F.array(F.struct("product_id", "other_id"), F.struct(F.col("other_id").alias("product_id"), F.col("product_id").alias("other_id")))
     rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("common"), "other_id"))
     best = pairs.select("common", F.inline(both)).withColumn("rank", rank).where(F.col("rank") <= k)

@@ -112,6 +112,26 @@ def test_top_items_over_several_blocks(spark, monkeypatch):
     assert {tuple(r) for r in got} == want
 
 
+def test_liked_pairs_of_a_busy_user_are_split_over_tasks(spark, monkeypatch):
+    from collections import Counter
+    from itertools import permutations
+
+    from kestrel.operators import recommend
+
+    monkeypatch.setattr(recommend, "PAIRS", 20)
+    liked = {1: range(1, 31), 2: range(5, 12), 3: [2, 9], 4: [40]}
+    rows = [(u, p) for u, products in liked.items() for p in products]
+    got = recommend.also_liked(spark.createDataFrame([*rows, *rows[:9], (None, 3), (None, 4)], "user_id long, product_id long"), 3)
+    # The 30 products of the first user alone make 435 pairs.
+    assert "hashpartitioning(user_id#" in (plan := got._jdf.queryExecution().toString()) and ", slice#" in plan
+    common = Counter(pair for products in liked.values() for pair in permutations(products, 2))
+    want = set()
+    for product in range(1, 31):
+        best = sorted((-n, other) for (one, other), n in common.items() if one == product)[:3]
+        want |= {(product, place, other, -n) for place, (n, other) in enumerate(best, 1)}
+    assert {tuple(r)[:4] for r in got.collect()} == want
+
+
 def test_ranking_measures_of_a_short_list(spark):
     from math import log2
 
