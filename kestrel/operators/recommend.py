@@ -12,6 +12,8 @@ from pyspark.sql.window import Window
 BLOCK = 50_000
 #: Scores that a task holds at once.
 SCORES = 4_000_000
+#: Items whose highest score tells whether any of them can be among the best.
+GROUP = 32
 #: Pairs of products that one task counts, about.
 PAIRS = 1_000_000
 
@@ -51,18 +53,16 @@ def top_items(user_factors: DataFrame, item_factors: DataFrame, rated: DataFrame
             right = right.sort_by("item")
             item = right["item"].to_numpy()
             item_side = _matrix(right["features"])
+            longest = _lengths(item_side).max()
             step = max(1, SCORES // len(item))
             for start in range(0, left.num_rows, step):
                 part = left.slice(start, step)
                 user_side = _matrix(part["features"])
-                scores = np.zeros((part.num_rows, len(item)), np.float32)
-                for x, y in zip(user_side.T, item_side.T, strict=True):
-                    scores += x[:, None] * y[None, :]
                 lists = part["seen"].combine_chunks()
                 lengths = np.asarray(lists.value_lengths().fill_null(0))
-                scores[np.repeat(np.arange(part.num_rows), lengths), np.searchsorted(item, np.asarray(lists.flatten()))] = -np.inf
-                row, column = _top_places(scores, k)
-                found.append((part["user"].to_numpy()[row], item[column], scores[row, column]))
+                seen_places = np.repeat(np.arange(part.num_rows), lengths), np.searchsorted(item, np.asarray(lists.flatten()))
+                row, column, score = _top_places(user_side, item_side, longest, seen_places, k)
+                found.append((part["user"].to_numpy()[row], item[column], score))
         user, item, score = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0),) * 3
         return pa.table({"user": user.astype(np.int32), "item": item.astype(np.int32), "score": score.astype(np.float64)})
 
@@ -76,17 +76,44 @@ def _matrix(features: pa.ChunkedArray) -> np.ndarray:
     return np.asarray(features.combine_chunks().flatten(), np.float32).reshape(len(features), -1)
 
 
-def _top_places(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of the k highest finite scores of each row; ties go to the smaller column."""
-    if scores.shape[1] > k:
-        least = np.partition(scores, -k, axis=1)[:, -k]
-        row, column = np.nonzero((scores >= least[:, None]) & np.isfinite(scores))
-    else:
-        row, column = np.nonzero(np.isfinite(scores))
-    order = np.lexsort((column, -scores[row, column], row))
-    row, column = row[order], column[order]
-    place = np.arange(len(row)) - np.searchsorted(row, row)
-    return row[place < k], column[place < k]
+def _top_places(
+    users: np.ndarray, items: np.ndarray, longest: float, seen: tuple[np.ndarray, np.ndarray], k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and score of the k best items of each user, without the places ``seen``; ties go to the smaller column.
+
+    One matrix product finds the items that can be among the best, and only these are
+    scored in the order of their features. The two sums differ in rounding only, by less
+    than ``margin``; ``longest`` is the largest length of an item's features.
+    """
+    rough = users @ items.T
+    rough[seen] = -np.inf
+    # Groups are every so-manieth item; the items left over are always looked at.
+    size = max(1, min(GROUP, len(items) // (4 * k)))
+    groups = len(items) // size
+    highest = rough[:, : size * groups].reshape(len(users), size, groups).max(axis=1)
+    least = np.full(len(users), -np.inf)
+    if groups > k:
+        # The k-th highest of the groups' maxima is at most the k-th highest score.
+        margin = 4 * (users.shape[1] + 1) * np.finfo(np.float32).eps * longest * _lengths(users)
+        least = np.partition(highest, -k, axis=1)[:, -k] - margin
+    row, group = np.nonzero(highest >= least[:, None])
+    left = np.arange(size * groups, len(items))
+    column = np.concatenate([(group[:, None] + groups * np.arange(size)).ravel(), np.tile(left, len(users))])
+    row = np.concatenate([np.repeat(row, size), np.repeat(np.arange(len(users)), len(left))])
+    near = rough[row, column]
+    near = np.isfinite(near) & (near >= least[row])
+    row, column = row[near], column[near]
+    scores = np.zeros(len(row), np.float32)
+    for x, y in zip(users.T, items.T, strict=True):
+        scores += x[row] * y[column]
+    order = np.lexsort((column, -scores, row))
+    row, column, scores = row[order], column[order], scores[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[best], column[best], scores[best]
+
+
+def _lengths(features: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(features.astype(np.float64), axis=1)
 
 
 def ranking_measures(liked: DataFrame, listed: DataFrame, length: int) -> DataFrame:

@@ -132,6 +132,26 @@ def test_liked_pairs_of_a_busy_user_are_split_over_tasks(spark, monkeypatch):
     assert {tuple(r)[:4] for r in got.collect()} == want
 
 
+def test_best_places_equal_those_of_all_scores():
+    import numpy as np
+
+    from kestrel.operators import recommend
+
+    rng = np.random.default_rng(3)
+    users = rng.normal(size=(20, 10)).astype(np.float32)
+    # Every item has a near copy, whose score differs in its last digits only or not at all.
+    items = np.repeat(rng.normal(size=(700, 10)), 2, axis=0).astype(np.float32)
+    items[1::2] = np.nextafter(items[1::2], np.float32(9))
+    seen = rng.integers(0, 20, 300), rng.integers(0, 1400, 300)
+    scores = np.zeros((20, 1400), np.float32)
+    for x, y in zip(users.T, items.T, strict=True):
+        scores += x[:, None] * y[None, :]
+    scores[seen] = -np.inf
+    want = [(u, i, scores[u, i]) for u in range(20) for i in np.lexsort((np.arange(1400), -scores[u]))[:10]]
+    longest = np.linalg.norm(items, axis=1).max()
+    assert list(zip(*recommend._top_places(users, items, longest, seen, 10), strict=True)) == want
+
+
 def test_ranking_measures_of_a_short_list(spark):
     from math import log2
 
