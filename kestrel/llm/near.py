@@ -155,20 +155,22 @@ def _crossing(members: DataFrame, key: str, room: Column | None = None) -> DataF
 def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of each member, as many as two similar sets can't both be without.
 
-    `left` is how many shingles of the member are as common as this one or more, and
-    `head` has the first of its rarest shingles.
+    Shingles found in one component only count as the rarest: members of different
+    components don't share them, so they are counted but not returned. `left` is how many
+    shingles of the member are as common as this one or more, and `head` has the
+    first of those returned.
     """
     shingles = members.join(sets.select("id", "n", "shingles"), "id").select("id", "component", "n", F.explode("shingles").alias("shingle"))
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("documents"))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("documents", "shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("documents"), F.min("component").alias("low"), F.max("component").alias("high"))
+    shared = shingles.join(counts.where("low < high").select("shingle", "documents"), "shingle")
+    ordered = Window.partitionBy("id").orderBy("documents", "shingle")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = shared.withColumns({"place": F.row_number().over(ordered), "all": F.count("*").over(whole)})
     needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    rare = shingles.join(counts, "shingle").withColumn("rank", rank).where(F.col("rank") <= needed)
-    # Ranks up to HEAD keep the list short, however long the text.
-    ahead = F.when((F.col("documents") > 1) & (F.col("rank") <= HEAD), F.col("shingle"))
-    whole = Window.partitionBy("id").orderBy("documents", "shingle").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rare.withColumn("head", F.collect_list(ahead).over(whole)).where("documents > 1").select(
-        "id", "component", "shingle", "n", (F.col("n") - F.col("rank") + 1).alias("left"), "head"
-    )
+    rare = placed.withColumn("rank", F.col("n") - F.col("all") + F.col("place")).where(F.col("rank") <= needed)
+    # Places up to HEAD keep the list short, however long the text.
+    head = F.collect_list(F.when(F.col("place") <= HEAD, F.col("shingle"))).over(whole)
+    return rare.select("id", "component", "shingle", "n", (F.col("n") - F.col("rank") + 1).alias("left"), head.alias("head"))
 
 
 def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, trees: int, node_pairs: int, max_depth: int) -> DataFrame:

@@ -126,6 +126,19 @@ def test_near_copies_with_few_equal_minwise_tokens_are_found(spark):
     assert {r.doc_id: r.component_id for r in near.find_near_copies(held).collect()} == {0: 0, 1: 0, 2: 2, 3: 2}
 
 
+def test_shingles_of_one_group_are_not_searched_for_partners(spark):
+    # Sets 1 and 2 are one group, which has one shingle in common with set 3.
+    sets = spark.createDataFrame([(1, 8, [*range(8)]), (2, 8, [*range(7), 9]), (3, 4, [6, 20, 21, 22]), (4, 4, [30, 31, 32, 33])], "id long, n long, shingles array<long>")
+    members = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 4)], "id long, component long")
+    assert near._rare_shingles(members, sets, 75).count() == 0
+    assert {r.shingle for r in near._rare_shingles(members, sets, 10).collect()} == {6}
+
+
+def test_crowded_nodes_lose_no_link(docs):
+    found = near.find_near_copies(docs, node_pairs=0, max_depth=0)
+    assert set(found.collect()) == set(near.find_near_copies(docs).collect())
+
+
 def test_full_sets_keep_shingles_apart(spark):
     held = spark.createDataFrame([(1, " ".join(map(str, range(300_000))))], "doc_id long, text string")
     assert near.full_sets(held, 1).select(F.size(F.array_distinct("shingles"))).first()[0] == 300_000
