@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
@@ -41,46 +41,56 @@ def _moment(seconds: str) -> Column:
 
 
 def dated_lines(lines: DataFrame) -> DataFrame:
-    """Valid lines with a real time: src_file, line, some of its fields, ``at``, ``arrived`` (both in seconds) and ``late``.
+    """Every line: src_file, line, some of its fields, ``at``, ``arrived`` (both in seconds) and ``late``.
 
-    ``arrived`` is null, and the line never late, in files that are named otherwise.
+    ``at`` is null unless the line is valid and has a real time. ``arrived`` is null, and
+    the line never late, in files that are named otherwise.
+
+    No line is left out here: Spark would evaluate a filter on the fields before them,
+    and split the line again for each. The streams call this on their source and filter each batch.
     """
-    fields = tab_fields("line")
     parts = {name: F.get("_f", TRACK_LOG_LAYOUT[name]).alias(name) for name in ("url", "guid", "session_id", "order_code")}
     hour = F.regexp_extract("src_file", r"^track/([0-9]{4}-[0-9]{2}-[0-9]{2}/[0-9]{2})/", 1)
-    valid = lines.select("src_file", "line", fields.alias("_f")).where(has_text_or_false("line") & (F.size("_f") > 20))
-    timed = valid.select(
+    valid = has_text_or_false("line") & (F.size("_f") > 20)
+    timed = lines.select("src_file", "line", tab_fields("line").alias("_f")).select(
         "src_file",
         "line",
         *parts.values(),
-        to_moment(F.get("_f", TRACK_LOG_LAYOUT["track_time"])).alias("moment"),
+        F.when(valid, to_moment(F.get("_f", TRACK_LOG_LAYOUT["track_time"]))).alias("moment"),
         to_moment(F.concat(F.translate(hour, "/", " "), F.lit(":00:00"))).alias("hour"),
-    ).where("moment is not null")
+    )
     seconds = timed.withColumns({"at": _seconds("moment"), "arrived": _seconds("hour")})
     late = F.coalesce(F.col("at") < F.col("arrived") - LATE_HOURS * HOUR, F.lit(False))
     return seconds.withColumn("late", late).drop("moment", "hour")
 
 
 def _merge_kept(
-    batch: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame], schema: str, until: Column, checkpoint: str
+    dated: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame], schema: str, until: Column, checkpoint: str,
+    newest: dict[int, int | None],
 ) -> DataFrame:
-    """The lines of a batch merged with the rows that earlier batches left open.
+    """The dated lines of a batch merged with the rows that earlier batches left open.
 
     ``merge`` gets both and returns rows of ``schema``, which has an ``arrived``. They are written
     for the next batch, which takes up those that a line arriving on time may still change:
     the last such line has the time ``until``. Two folders take turns, so a batch that
     is repeated after a failure finds what the one before it left.
+
+    ``newest`` passes on the last arrival among the rows of a batch, noted as they are written. Only
+    the first batch after a restart looks it up in the rows.
     """
-    spark = batch.sparkSession
+    spark = dated.sparkSession
     now, last = (join_path(checkpoint, "kept", str(n % 2)) for n in (batch_id, batch_id - 1))
     if batch_id:
         kept = spark.read.schema(schema).parquet(last)
-        newest = kept.agg(F.max("arrived")).first()[0]
-        if newest is not None:
-            kept = kept.where(until >= newest - (LATE_HOURS + SPREAD_HOURS) * HOUR)
+        arrived = newest.pop(batch_id - 1) if batch_id - 1 in newest else kept.agg(F.max("arrived")).first()[0]
+        if arrived is not None:
+            kept = kept.where(until >= arrived - (LATE_HOURS + SPREAD_HOURS) * HOUR)
     else:
         kept = spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
-    merge(dated_lines(batch), kept).write.mode("overwrite").parquet(now)
+    seen = Observation()
+    merged = merge(dated.where("at is not null"), kept).observe(seen, F.max("arrived").alias("arrived"))
+    merged.write.mode("overwrite").parquet(now)
+    newest[batch_id] = seen.get["arrived"]
     return spark.read.schema(schema).parquet(now)
 
 
@@ -91,6 +101,7 @@ def hourly_traffic_stream(lines: DataFrame, output: str, late_output: str, check
     that. The visitors of an hour are kept until its last lines could have arrived.
     """
     hour = (F.col("at") - F.pmod("at", F.lit(HOUR))).alias("hour")
+    newest = {}
     schema = "hour long, guid string, arrived long, known boolean, seen boolean, views long, late long"
 
     def merge(dated: DataFrame, kept: DataFrame) -> DataFrame:
@@ -101,13 +112,13 @@ def hourly_traffic_stream(lines: DataFrame, output: str, late_output: str, check
         return counted.unionByName(known).groupBy("hour", "guid").agg(*[F.max(c).alias(c) for c in highest], *[F.sum(c).alias(c) for c in sums])
 
     def add_up(batch: DataFrame, batch_id: int) -> DataFrame:
-        aside = dated_lines(batch).where("late").select(hour, "src_file", "line")
+        aside = batch.where("late").select(hour, "src_file", "line")
         aside.write.mode("overwrite").parquet(join_path(late_output, f"batch_id={batch_id}"))
-        merged = _merge_kept(batch, batch_id, merge, schema, F.col("hour") + HOUR, checkpoint)
+        merged = _merge_kept(batch, batch_id, merge, schema, F.col("hour") + HOUR, checkpoint, newest)
         added = merged.groupBy("hour").agg(F.sum("views").alias("views"), F.count_if(F.col("seen") & ~F.col("known")).alias("visitors"), F.sum("late").alias("late"))
         return added.where("views + visitors + late > 0")
 
-    return per_batch(lines, add_up, output, checkpoint, **trigger)
+    return per_batch(dated_lines(lines).drop("session_id", "order_code"), add_up, output, checkpoint, **trigger)
 
 
 def read_hourly_traffic(spark: SparkSession, output: str) -> DataFrame:
@@ -124,6 +135,7 @@ def visits_stream(lines: DataFrame, output: str, checkpoint: str, pause: int = 1
     joined to an earlier one with no views, for :func:`read_visits` to leave out. A visit
     is kept until no view that arrives on time can reach it.
     """
+    newest = {}
     schema = "guid string, started long, ended long, views long, urls array<string>, arrived long, joined array<long>, changed boolean"
 
     def merge(dated: DataFrame, kept: DataFrame) -> DataFrame:
@@ -144,13 +156,13 @@ def visits_stream(lines: DataFrame, output: str, checkpoint: str, pause: int = 1
         ).drop("visit")
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        merged = _merge_kept(batch, batch_id, merge, schema, F.col("ended") + pause, checkpoint).where("changed")
+        merged = _merge_kept(batch, batch_id, merge, schema, F.col("ended") + pause, checkpoint, newest).where("changed")
         none = F.lit(0).cast("long")
         now = F.struct("started", "ended", "views", F.size("urls").cast("long").alias("pages"))
         gone = F.transform(F.array_remove("joined", F.col("started")), lambda was: F.struct(was.alias("started"), was.alias("ended"), none.alias("views"), none.alias("pages")))
         return merged.withColumn("rows", F.concat(F.array(now), gone)).select(F.col("guid").alias("visitor"), F.inline("rows"))
 
-    return per_batch(lines, changes, output, checkpoint, **trigger)
+    return per_batch(dated_lines(lines).select("guid", "url", "at", "arrived", "late"), changes, output, checkpoint, **trigger)
 
 
 def read_visits(spark: SparkSession, output: str) -> DataFrame:
@@ -168,6 +180,7 @@ def order_views_stream(lines: DataFrame, output: str, checkpoint: str, within: i
     that arrives on time can match them; each batch writes the orders whose time or
     view it may have changed, for :func:`read_order_views`.
     """
+    newest = {}
     schema = "session string, at long, url string, codes array<string>, arrived long, fresh boolean, before struct<at: long, url: string, fresh: boolean>"
 
     def merge(dated: DataFrame, kept: DataFrame) -> DataFrame:
@@ -181,14 +194,14 @@ def order_views_stream(lines: DataFrame, output: str, checkpoint: str, within: i
         return moments.withColumn("before", F.lag(F.struct("at", "url", "fresh")).over(Window.partitionBy("session").orderBy("at")))
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        merged = _merge_kept(batch, batch_id, merge, schema, F.col("at") + within, checkpoint)
+        merged = _merge_kept(batch, batch_id, merge, schema, F.col("at") + within, checkpoint, newest)
         view = F.when(F.col("before.at") >= F.col("at") - within, F.col("before"))
         changed = F.col("fresh") | F.coalesce("before.fresh", F.lit(False))
         orders = merged.withColumn("order", F.struct("at", view.alias("view"), changed.alias("changed")))
         first = orders.select("session", "order", F.explode("codes").alias("order_code")).groupBy("session", "order_code").agg(F.min("order").alias("order")).where("order.changed")
         return first.select("session", "order_code", F.col("order.at").alias("ordered_at"), F.col("order.view.at").alias("viewed_at"), "order.view.url")
 
-    return per_batch(lines, changes, output, checkpoint, **trigger)
+    return per_batch(dated_lines(lines).select("session_id", "url", "order_code", "at", "arrived", "late"), changes, output, checkpoint, **trigger)
 
 
 ORDER_SCHEMA = "session string, order_code string, ordered_at long, viewed_at long, url string"

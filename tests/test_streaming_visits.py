@@ -80,6 +80,35 @@ def test_streams_match_grouping_all_lines(spark, arrivals, scratch_dir, per_batc
     assert {tuple(r) for r in visits.read_visits(spark, paths[3]).collect()} == want
 
 
+def test_lines_are_split_once(spark):
+    lines = spark.createDataFrame([("track/2026-03-01/00/log-000.txt", _line(ZERO, "a", "/x"))], "src_file string, line string")
+    plan = visits.dated_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
+def test_odd_lines_have_no_time(spark):
+    odd = [None, "", " ", "short", "\t" * 20, _line(ZERO, "a", "/x")[:-3], _line(ZERO, "a", "/x").replace("2026-03-01", "2026-02-30")]
+    lines = spark.createDataFrame([("track/2026-03-01/00/log-000.txt", line) for line in odd] + [(None, _line(ZERO, "a", "/x"))], "src_file string, line string")
+    dated = visits.dated_lines(lines).select("line", "at", "arrived", "late").collect()
+    assert [r.line for r in dated if r.at is not None] == [_line(ZERO, "a", "/x")]
+    assert len(dated) == len(odd) + 1 and not any(r.late for r in dated) and dated[-1].arrived is None
+
+
+@pytest.mark.parametrize("restarts", [False, True])
+def test_batches_without_valid_lines_and_restarts_forget_the_same_visits(spark, scratch_dir, restarts):
+    files = Files(os.path.join(scratch_dir, "in"))
+    out, checkpoint = (os.path.join(scratch_dir, name) for name in ("out", "ck"))
+    hours = {0: "short", 1: "view", 120: "view", 121: "short", 122: "view", 123: "short"}
+    for hour, kind in hours.items():
+        at = ZERO + dt.timedelta(hours=hour)
+        files.add(f"track/{at:%Y-%m-%d/%H}/log-000.txt", [_line(at, "a", "/x") if kind == "view" else "short"])
+        if restarts or hour == 123:
+            visits.visits_stream(sources.stream_files(spark, files.root, 1), out, checkpoint).awaitTermination()
+    starts = {r.started for r in visits.read_visits(spark, out).collect()}
+    assert starts == {ZERO + dt.timedelta(hours=hour) for hour, kind in hours.items() if kind == "view"}
+    assert spark.read.parquet(os.path.join(checkpoint, "kept", "1")).count() == 2
+
+
 def test_orders_find_the_view_before_them(spark, scratch_dir):
     rng, files = random.Random(6), {}
     for i, hour in enumerate((0, 0, 1, 2, 2, 40, 41, 110, 111)):
