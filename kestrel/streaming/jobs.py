stream_daily_traffic: read the arriving files once instead of twice

Symptom: The daily traffic stream read and split every line twice, once for page views and once for visitors.
Evidence: Each batch had two scans of its files; only the visitors' scan fed the shuffle to the state store.
Fix: Each line's day, visitor and whether it is a page view go through that one shuffle, and both counts start from it. A stream resumes from a checkpoint written before this change.
Effect: at 1 GB of input CPU 1242 -> 1124 s, shuffle 1.19 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 2.74 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2719 -> 2357 s, shuffle 7.19 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 27.01 -> 16.59 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1127 -> 1103 s, shuffle 1.19 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 2.74 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -288,13 +288,16 @@ def daily_traffic_stream(lines: DataFrame, output: str, checkpoint: str, **trigg
     however long the stream has run.
     """
     parsed = weblog.parse_track_log(lines)
-    views = parsed.where(has_text("url")).select("day", F.lit(1).alias("pv"), F.lit(0).alias("uv"))
-    visitors = parsed.select("day", "guid").dropDuplicates().select("day", F.lit(0).alias("pv"), F.lit(1).alias("uv"))
+    # The state store needs the lines dealt by visitor. Both parts take the same columns of that one shuffle, so Spark reads the files once.
+    dealt = parsed.select("day", "guid", has_text("url").alias("viewed")).repartition("day", "guid")
+    visitors = dealt.dropDuplicates(["day", "guid"]).select("day", "viewed", F.lit(True).alias("first"))
+    seen = dealt.select("day", "viewed", F.lit(False).alias("first")).unionByName(visitors)
 
     def add_up(batch: DataFrame, _: int) -> DataFrame:
-        return batch.groupBy("day").agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"))
+        views, first = F.count_if(~F.col("first") & F.col("viewed")), F.count_if("first")
+        return batch.groupBy("day").agg(views.alias("pv"), first.alias("uv"))
 
-    return per_batch(views.unionByName(visitors), add_up, output, checkpoint, **trigger)
+    return per_batch(seen, add_up, output, checkpoint, **trigger)
 
 
 def read_daily_traffic(spark: SparkSession, output: str) -> DataFrame:

@@ -151,6 +151,16 @@ def test_daily_traffic_stream_takes_late_lines(spark, files, scratch_dir):
     assert sorted(tuple(r) for r in weblog.daily_traffic(weblog.parse_track_log(batch)).collect()) == expected[-1]
 
 
+def test_daily_traffic_stream_reads_each_line_once(spark, files, scratch_dir):
+    out, ck = (os.path.join(scratch_dir, x) for x in ("daily", "ck"))
+    files.add("f1.txt", [_line("/a", "g1"), _line("/a", "g1"), _line(" ", "g2"), "short", ""])
+    files.add("f2.txt", [_line("/b", "g1"), _line("/b", "g3")])
+    query = jobs.daily_traffic_stream(sources.stream_files(spark, files.root), out, ck)
+    _run(query)
+    assert sum(p.numInputRows for p in query.recentProgress) == 7
+    assert [tuple(r) for r in jobs.read_daily_traffic(spark, out).collect()] == [("2026-03-01", 4, 3)]
+
+
 def test_sql_error_fails_the_query(spark, files, scratch_dir):
     files.add("f1.txt", [_line("/a")])
     query = jobs.sql_per_batch(
