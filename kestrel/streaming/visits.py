@@ -191,7 +191,9 @@ def order_views_stream(lines: DataFrame, output: str, checkpoint: str, within: i
             F.min("url").alias("url"), F.array_distinct(F.flatten(F.collect_list("codes"))).alias("codes"),
             F.max("arrived").alias("arrived"), F.max("fresh").alias("fresh"),
         )
-        return moments.withColumn("before", F.lag(F.struct("at", "url", "fresh")).over(Window.partitionBy("session").orderBy("at")))
+        before = F.lag(F.struct("at", "url", "fresh")).over(Window.partitionBy("session").orderBy("at"))
+        # Only an order's view is asked for; those before other views would store most urls twice.
+        return moments.withColumn("before", F.when(F.size("codes") > 0, before))
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
         merged = _merge_kept(batch, batch_id, merge, schema, F.col("at") + within, checkpoint, newest)

@@ -141,6 +141,17 @@ def test_orders_find_the_view_before_them(spark, scratch_dir):
     assert any(r[4] for r in want) and any(r[4] is None for r in want)
 
 
+def test_only_orders_keep_the_view_before_them(spark, scratch_dir):
+    files = Files(os.path.join(scratch_dir, "in"))
+    out, checkpoint = (os.path.join(scratch_dir, name) for name in ("out", "ck"))
+    seen = [(ZERO + dt.timedelta(minutes=i), url, code) for i, (url, code) in enumerate([("/x", ""), ("/y", ""), ("/z", "o"), ("/x", "")])]
+    files.add("track/2026-03-01/00/log-000.txt", [_order_line(at, "s", url, code) for at, url, code in seen])
+    visits.order_views_stream(sources.stream_files(spark, files.root), out, checkpoint).awaitTermination()
+    kept = spark.read.parquet(os.path.join(checkpoint, "kept", "0")).orderBy("at").collect()
+    assert [r.before and r.before.url for r in kept] == [None, None, "/y", None]
+    assert [tuple(r) for r in visits.read_order_views(spark, out).collect()] == [("s", "o", seen[2][0], seen[1][0], "/y")]
+
+
 def _order_line(at, session, url, code):
     fields = _line(at, "g", url).split("\t")
     fields[10], fields[16] = session, code
